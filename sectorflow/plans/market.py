@@ -156,17 +156,18 @@ def price_cap_turnover(spark: SparkSession, root: str, start: dt.date = TURNOVER
     """Turnover of price-capped stocks on the dates of the first eligible stock.
 
     The spine is the bar dates on or after ``start`` of the eligible stock with
-    the smallest universe ordinal.  The result is the dense (date, stock)
-    matrix in long form: the spine (bounded by the calendar) is computed once as
-    a scalar subquery and exploded per eligible stock, then the bars are joined
-    on the key.
+    the smallest universe ordinal.  The result is the dense (date, stock) grid
+    in long form.  The spine is bounded by the trading calendar, not by the
+    data volume: it is folded into a one-row array on the executors, attached
+    to every eligible stock and exploded, then the bars join on the full key.
     """
     eligible = price_cap_universe(spark, root, cap).select("symbol").join(
         instruments(spark, root).select("symbol", "ordinal"), "symbol")
     first = eligible.agg(F.min_by("symbol", "ordinal").alias("symbol"))
     bars = latest_fetch_bars(spark, root).where(F.col("date") >= F.lit(start))
-    spine = bars.join(first, "symbol").agg(F.collect_set("date")).scalar()
-    grid = eligible.select("symbol", F.explode(spine).alias("date"))
+    spine = bars.join(first, "symbol").agg(F.collect_set("date").alias("spine"))
+    grid = (eligible.join(F.broadcast(spine), how="cross")
+            .select("symbol", F.explode("spine").alias("date")))
     turnover = bars.select("symbol", "date",
                            (F.col("volume") * F.col("close")).cast("double").alias("turnover"))
     return grid.join(turnover, ["symbol", "date"], "left").select("date", "symbol", "turnover")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sectorflow.functions.exprs import BUY, SELL, is_finite, safe_ratio
 from sectorflow.operators import models, series
 from sectorflow.plans import features, market, restrictions
+from sectorflow.session import materialize
 from sectorflow.sources.tables import read_table
 
 TOP_SECTORS = 3
@@ -61,9 +62,12 @@ def ror1_predictions(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ many-feature models
 
 def sector_split(spark: SparkSession, root: str) -> DataFrame:
-    rows = features.build_features(spark, root)
-    complete = F.col("complete") & is_finite("target1")
-    return models.split_train_score(rows, complete)
+    """Feature rows split into train and score roles, materialised once per run."""
+    def build():
+        rows = features.build_features(spark, root)
+        complete = F.col("complete") & is_finite("target1")
+        return models.split_train_score(rows, complete)
+    return materialize(spark, (root, "sector_split"), build)
 
 
 def sector_lasso_models(spark: SparkSession, root: str) -> DataFrame:
@@ -216,6 +220,11 @@ def forecast_pick_list(spark: SparkSession, root: str) -> DataFrame:
     return pick_list(selected, top)
 
 
+def sector_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Sectors to buy and sell from the many-feature models: the extreme ranks per date."""
+    return select_extremes(rank_two_sided(sector_predictions(spark, root)))
+
+
 def daily_forecast_picks(spark: SparkSession, root: str) -> DataFrame:
     """Forecast job with the full feature set: 17 sector models, ranking and picks."""
     selected = select_extremes(rank_two_sided(sector_predictions(spark, root)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.functions.exprs import round4, safe_ratio, ratio_change, forward_fill
 from sectorflow.operators import series
+from sectorflow.session import materialize
 from sectorflow.sources import vendor
 from sectorflow.sources.tables import PRICES, read_table
 
@@ -39,9 +40,12 @@ def vendor_ticker_map(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_fetch_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Typed daily bars per symbol, the most recently fetched version of each."""
-    return vendor.latest_fetch_bars(
-        read_table(spark, root, "bar_feed"), vendor.vendor_ticker_map(instruments(spark, root)))
+    """Typed daily bars per symbol, the most recently fetched version of each.
+
+    Materialised once per run: every later job starts from this table.
+    """
+    return materialize(spark, (root, "latest_fetch_bars"), lambda: vendor.latest_fetch_bars(
+        read_table(spark, root, "bar_feed"), vendor.vendor_ticker_map(instruments(spark, root))))
 
 
 def bars_of(spark: SparkSession, root: str, symbols: DataFrame) -> DataFrame:
@@ -50,12 +54,20 @@ def bars_of(spark: SparkSession, root: str, symbols: DataFrame) -> DataFrame:
 
 
 def clean_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned daily bars of every symbol."""
-    return series.clean_bars(latest_fetch_bars(spark, root))
+    """Cleaned daily bars of every symbol, materialised once per run.
+
+    Cleaning is per symbol, so any subset of symbols is a semi join of this.
+    """
+    return materialize(spark, (root, "clean_bars"),
+                       lambda: series.clean_bars(latest_fetch_bars(spark, root)))
+
+
+def clean_bars_of(spark: SparkSession, root: str, symbols: DataFrame) -> DataFrame:
+    return clean_bars(spark, root).join(symbols, "symbol", "left_semi")
 
 
 def clean_bars_of_kind(spark: SparkSession, root: str, *kinds: str) -> DataFrame:
-    return series.clean_bars(bars_of(spark, root, symbols_of_kind(spark, root, *kinds)))
+    return clean_bars_of(spark, root, symbols_of_kind(spark, root, *kinds))
 
 
 # ---------------------------------------------------------------- series

@@ -58,3 +58,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/sectorflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_MATERIALIZED: dict[tuple, object] = {}
+
+
+def materialize(spark: SparkSession, key: tuple, build):
+    """Compute ``build()`` once per session and key, cutting its lineage.
+
+    The result is written with a reliable ``checkpoint`` under the shared
+    checkpoint folder, so later stages of a job (and other jobs of the same
+    run over the same tables) read it back instead of re-planning and
+    re-computing the same scan, merge and windows, and a lost executor
+    does not force a recomputation from the raw tables.
+    """
+    sc = spark.sparkContext
+    full = (sc.applicationId, *key)
+    df = _MATERIALIZED.get(full)
+    if df is None:
+        root = checkpoint_root(spark)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(f"{root}/sectorflow-rdd")
+        df = build().checkpoint(eager=True)
+        _MATERIALIZED[full] = df
+    return df
+
+
+def forget_materialized() -> None:
+    """Drop the per-session results of ``materialize`` (for timing runs)."""
+    _MATERIALIZED.clear()

@@ -120,11 +120,62 @@ def _partial_stats(batches):
             for (t, nm), (n, sx, sxx, sy, sxy) in acc.items()])
 
 
+def _active_set(gram: np.ndarray, c: np.ndarray, alpha: float, w0: np.ndarray,
+                max_steps: int | None = None) -> np.ndarray | None:
+    """Exact minimiser of ``w'Gw / 2 - c'w + alpha |w|_1`` by a primal active-set method.
+
+    From ``w0``, repeatedly solve ``G_AA w_A = c_A - alpha s_A`` on the support
+    ``A`` with signs ``s``; step towards it, dropping a coordinate that would
+    change sign, and when the step completes add the inactive coordinate that
+    violates ``|c_j - G_j w| <= alpha`` most.  Returns None if a system is
+    singular or the step budget runs out, so the caller can fall back.
+    """
+    k = len(c)
+    usable = np.diag(gram) > 0
+    w = np.where(usable, w0, 0.0)
+    signs = np.sign(w)
+    budget = max_steps or 20 * k + 20
+    for _ in range(budget):
+        active = np.flatnonzero(signs)
+        if active.size:
+            try:
+                target = np.linalg.solve(gram[np.ix_(active, active)],
+                                         c[active] - alpha * signs[active])
+            except np.linalg.LinAlgError:
+                return None
+            cur = w[active]
+            flips = np.flatnonzero(np.sign(target) != signs[active])
+            if flips.size:
+                ratios = cur[flips] / (cur[flips] - target[flips])
+                i = int(np.argmin(ratios))
+                t = float(np.clip(ratios[i], 0.0, 1.0))
+                w[active] = cur + t * (target - cur)
+                dropped = active[flips[i]]
+                w[dropped] = 0.0
+                signs[dropped] = 0.0
+                continue
+            w[active] = target
+        grad = c - gram @ w
+        slack = np.where(usable & (signs == 0), np.abs(grad) - alpha, -np.inf)
+        j = int(np.argmax(slack))
+        if slack[j] <= alpha * 1e-9 + 1e-15:
+            return w
+        signs[j] = np.sign(grad[j])
+    return None
+
+
 def _coordinate_descent(gram: np.ndarray, c: np.ndarray, alpha: float,
-                        tol: float = 1e-12, max_iter: int = 100000) -> tuple[np.ndarray, int]:
-    """Minimise ``w'Gw / 2 - c'w + alpha |w|_1`` by cyclic coordinate descent."""
+                        tol: float = 1e-12, max_iter: int = 100000,
+                        warm_sweeps: int = 200) -> tuple[np.ndarray, int]:
+    """Minimise ``w'Gw / 2 - c'w + alpha |w|_1``.
+
+    A short run of cyclic coordinate descent (``G w`` kept up to date column
+    by column) finds the support; the active-set method then finishes at the
+    exact optimum.  If it cannot, coordinate descent continues to ``tol``.
+    """
     k = len(c)
     w = np.zeros(k)
+    gw = np.zeros(k)
     diag = np.diag(gram).copy()
     it = 0
     for it in range(1, max_iter + 1):
@@ -132,17 +183,25 @@ def _coordinate_descent(gram: np.ndarray, c: np.ndarray, alpha: float,
         for j in range(k):
             if diag[j] <= 0:
                 continue
-            rho = c[j] - gram[j] @ w + diag[j] * w[j]
+            rho = c[j] - gw[j] + diag[j] * w[j]
             new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / diag[j]
-            max_step = max(max_step, abs(new - w[j]))
-            w[j] = new
+            step = new - w[j]
+            if step != 0.0:
+                gw += step * gram[:, j]
+                w[j] = new
+                max_step = max(max_step, abs(step))
         if max_step < tol:
             break
+        if it == warm_sweeps or (it < warm_sweeps and max_step < 1e-6):
+            exact = _active_set(gram, c, alpha, w)
+            if exact is not None:
+                return exact, it
+            warm_sweeps = -1
     return w, it
 
 
 def _solve(alpha: float):
-    def solve(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def solve(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         names = list(pdf["names"].iloc[0])
         k = len(names)
         n = int(pdf["n"].sum())

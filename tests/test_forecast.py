@@ -34,3 +34,26 @@ def test_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     df = job(spark, root)
     assert_same(df, root, sql, df.columns)
+
+
+def test_sector_models_satisfy_kkt(spark, small_dir):
+    """Each fitted model is the exact L1 optimum: KKT conditions on its training rows."""
+    import numpy as np
+
+    from sectorflow.operators import models as mdl
+    from sectorflow.plans import forecast as fc
+    split = fc.sector_split(spark, small_dir)
+    train = split.where(split.role == mdl.TRAIN).select("target", "x", "target1").toPandas()
+    fitted = {r["target"]: r for r in fc.sector_lasso_models(spark, small_dir).collect()}
+    assert set(fitted) == set(train["target"])
+    for target, g in train.groupby("target"):
+        m = fitted[target]
+        x = np.vstack(g["x"].to_numpy()).astype(float)
+        y = g["target1"].to_numpy(dtype=float)
+        z = (x - np.array(m["mean"])) / np.array(m["scale"])
+        w = np.array(m["coef"])
+        resid = y - m["intercept"] - z @ w
+        grad = z.T @ resid / len(y)
+        active = w != 0
+        assert np.allclose(grad[active], mdl.ALPHA * np.sign(w[active]), atol=1e-9)
+        assert np.all(np.abs(grad[~active]) <= mdl.ALPHA + 1e-9)

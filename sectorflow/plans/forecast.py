@@ -172,25 +172,26 @@ def top_constituents(spark: SparkSession, root: str) -> DataFrame:
     return top_constituents_of(sector_candidates(spark, root), market.liquidity_score(spark, root))
 
 
-def realized_returns(spark: SparkSession, root: str, limit: float = RETURN_LIMIT) -> DataFrame:
+def next_bar_returns(picks: DataFrame, bars: DataFrame, limit: float = RETURN_LIMIT) -> DataFrame:
     """Each pick's next-bar open-to-close return, capped where the extreme breached ``limit``.
 
-    Picks and bars are interleaved per symbol in date order (a bar sorts
-    before a pick of the same date) and each pick takes the first bar after
-    it: an as-of lookup in one sort per symbol, with no range join.
+    ``picks`` needs ``date``, ``symbol`` and ``side``; its other columns are
+    carried through.  Picks and bars are interleaved per symbol in date order
+    (a bar sorts before a pick of the same date) and each pick takes the
+    first bar after it: an as-of lookup in one sort per symbol, with no range
+    join.  Adds ``next_date`` and ``realized``.
     """
-    picks = read_table(spark, root, "pick_sheet").select(
-        "date", "etf", "slot", "symbol", "side",
-        F.lit(1).alias("_kind"), F.lit(None).cast("struct<date:date,open:double,high:double,"
-                                                  "low:double,close:double>").alias("bar"))
-    bars = market.latest_fetch_bars(spark, root).join(
-        picks.select("symbol").distinct(), "symbol", "left_semi").select(
-        "date", F.lit(None).cast("string").alias("etf"), F.lit(None).cast("bigint").alias("slot"),
-        "symbol", F.lit(None).cast("int").alias("side"), F.lit(0).alias("_kind"),
-        F.struct("date", "open", "high", "low", "close").alias("bar"))
+    extra = [c for c in picks.columns if c not in ("date", "symbol", "side")]
+    bar_type = "struct<date:date,open:double,high:double,low:double,close:double>"
+    p = picks.select("date", "symbol", "side", *extra, F.lit(1).alias("_kind"),
+                     F.lit(None).cast(bar_type).alias("bar"))
+    b = bars.join(picks.select("symbol").distinct(), "symbol", "left_semi").select(
+        "date", "symbol", F.lit(None).cast("int").alias("side"),
+        *[F.lit(None).cast(picks.schema[c].dataType).alias(c) for c in extra],
+        F.lit(0).alias("_kind"), F.struct("date", "open", "high", "low", "close").alias("bar"))
     w = (Window.partitionBy("symbol").orderBy("date", "_kind")
          .rowsBetween(1, Window.unboundedFollowing))
-    both = picks.unionByName(bars).withColumn("nb", F.first("bar", ignorenulls=True).over(w))
+    both = p.unionByName(b).withColumn("nb", F.first("bar", ignorenulls=True).over(w))
     o = F.col("nb.open")
     day = safe_ratio(F.col("nb.close") - o, o)
     low = safe_ratio(F.col("nb.low") - o, o)
@@ -198,10 +199,17 @@ def realized_returns(spark: SparkSession, root: str, limit: float = RETURN_LIMIT
     buy = F.when(low < -limit, F.lit(-limit)).when(low.isNotNull(), day)
     sell = F.when(high > limit, F.lit(limit)).when(high.isNotNull(), day)
     return both.where(F.col("_kind") == 1).select(
-        "date", "etf", "slot", "symbol", "side", F.col("nb.date").alias("next_date"),
+        *picks.columns, F.col("nb.date").alias("next_date"),
         F.when(F.col("side") == BUY, buy).when(F.col("side") == SELL, sell).alias("realized"))
 
 
+def realized_returns(spark: SparkSession, root: str, limit: float = RETURN_LIMIT) -> DataFrame:
+    """Each saved pick checked against its next bar (uncleaned)."""
+    picks = read_table(spark, root, "pick_sheet").select("date", "etf", "slot", "symbol", "side")
+    return next_bar_returns(picks, market.latest_fetch_bars(spark, root), limit).select(
+        "date", "etf", "slot", "symbol", "side", "next_date", "realized")
+
+
 def pick_list(selected: DataFrame, top: DataFrame) -> DataFrame:
     """Latest date's picks: date, pred, etf, rank, slot, symbol, side; buys first."""
     latest = selected.agg(F.max("date").alias("date"))

@@ -19,6 +19,7 @@ from sectorflow.sources.tables import PRICES, read_table
 
 BENCHMARK = "BMKIDX"
 OUTSIDE_KINDS = ("fx", "index", "commodity", "yield", "future")
+MODEL_KINDS = ("etf", *OUTSIDE_KINDS)
 NIGHT_FUTURE = "NIGHTF"
 PRICE_CAP = 15000.0
 TURNOVER_START = dt.date(2023, 1, 1)
@@ -62,11 +63,30 @@ def clean_bars(spark: SparkSession, root: str) -> DataFrame:
                        lambda: series.clean_bars(latest_fetch_bars(spark, root)))
 
 
+def model_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """The series the sector models read: sector ETFs and the outside series."""
+    etfs = read_table(spark, root, "sector_etfs").select(F.col("etf").alias("symbol"))
+    return symbols_of_kind(spark, root, *MODEL_KINDS).unionByName(etfs).distinct()
+
+
+def model_clean_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned bars of the model series only, materialised once per run.
+
+    Cleaning is per symbol, so restricting the bars first (a semi join to a
+    small dimension, below every window) gives the same rows as cleaning the
+    whole universe and then filtering, without cleaning every stock.
+    """
+    return materialize(spark, (root, "model_clean_bars"), lambda: series.clean_bars(
+        bars_of(spark, root, model_symbols(spark, root))))
+
+
 def clean_bars_of(spark: SparkSession, root: str, symbols: DataFrame) -> DataFrame:
-    return clean_bars(spark, root).join(symbols, "symbol", "left_semi")
+    """Cleaned bars of ``symbols``, which must be model series (sector ETFs, outside series)."""
+    return model_clean_bars(spark, root).join(symbols, "symbol", "left_semi")
 
 
 def clean_bars_of_kind(spark: SparkSession, root: str, *kinds: str) -> DataFrame:
+    """Cleaned bars of the model series of the given kinds."""
     return clean_bars_of(spark, root, symbols_of_kind(spark, root, *kinds))
 
 

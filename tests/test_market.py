@@ -31,3 +31,14 @@ def test_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     df = job(spark, root)
     assert_same(df, root, sql, df.columns)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_model_series_cleaned_alone_equal_full_cleaning(spark, request, which):
+    root = request.getfixturevalue(which)
+    alone = market.model_clean_bars(spark, root)
+    full = market.clean_bars(spark, root).join(
+        market.model_symbols(spark, root), "symbol", "left_semi").select(*alone.columns)
+    assert alone.count() > 0
+    assert alone.exceptAll(full).count() == 0
+    assert full.exceptAll(alone).count() == 0

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from sectorflow.functions.exprs import BUY, SELL, is_finite, safe_ratio
 from sectorflow.operators import models, series
 from sectorflow.plans import features, market, restrictions
-from sectorflow.session import materialize
+from sectorflow.session import materialize, work_dir
+from sectorflow.sources.appended import append_history
 from sectorflow.sources.tables import read_table
 
 TOP_SECTORS = 3
@@ -53,12 +54,24 @@ def ror1_lasso_models(spark: SparkSession, root: str) -> DataFrame:
     return models.fit_lasso_one(_ror1_std_with_label(spark, root), "target1")
 
 
-def ror1_predictions(spark: SparkSession, root: str) -> DataFrame:
+def ror1_prediction_rows(spark: SparkSession, root: str) -> DataFrame:
     """Each sector ETF's score row scored with its one-feature model."""
     std = _ror1_std_with_label(spark, root)
     return models.score_one(std, models.fit_lasso_one(std, "target1"))
 
 
+def ror1_predictions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Forecast step: score every sector ETF and append the scores to the prediction history.
+
+    The history lives under ``out`` (or a new folder under the checkpoint
+    root) and keeps every run.  Returns this run's predictions.
+    """
+    path = out or work_dir(spark, "ror1_prediction_history")
+    preds = ror1_prediction_rows(spark, root)
+    append_history(preds.select("date", "target", "pred"), path)
+    return preds
+
+
 # ------------------------------------------------------------ many-feature models
 
 def sector_split(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +121,7 @@ def select_extremes(ranked: DataFrame, k: int = TOP_SECTORS) -> DataFrame:
 
 
 def rank_sectors(spark: SparkSession, root: str) -> DataFrame:
-    return rank_two_sided(ror1_predictions(spark, root))
+    return rank_two_sided(ror1_prediction_rows(spark, root))
 
 
 def select_extreme_sectors(spark: SparkSession, root: str) -> DataFrame:

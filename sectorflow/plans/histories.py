@@ -79,17 +79,18 @@ def order_records(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The day's entry (with its acknowledgement flags), stop, cancel and close rows."""
     flags = trading.reconcile_acks(spark, root).select(
         "date", "etf", "slot", "symbol", "stop_flag", "ordered_flag")
-    entries = (trading.entry_orders(spark, root).drop("stop_flag")
+    entries = (trading.entry_orders_of(spark, root).drop("stop_flag")
                .join(flags, ["date", "etf", "slot", "symbol"]))
     return {
         "entry": entries.select("date", "order_id", "symbol", "side", "kind", "quantity",
                                 "amount", "margin_type", "stop_flag", "ordered_flag"),
-        "stop": trading.stop_orders(spark, root).select(
+        "stop": trading.stop_rows(spark, root).select(
             "date", "order_id", "symbol", "side", "kind", "lot_seq", "quantity", "stop_price",
             "margin_type", "venue", "order_number"),
-        "cancel": trading.cancel_orders(spark, root).select(
+        "cancel": trading.cancels_for(trading.stop_rows(spark, root),
+                                      trading.broker_positions(spark, root)).select(
             "date", "order_id", "cancel_order_id", "symbol", "kind", "order_number"),
-        "close": trading.close_orders(spark, root).select(
+        "close": trading.close_rows(spark, root).select(
             "date", "order_id", "symbol", "side", "kind", "lot_seq", "quantity", "close_price",
             "margin_type", "condition"),
     }

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from sectorflow.functions.exprs import round4, safe_ratio, ratio_change, forward_fill
 from sectorflow.operators import series
-from sectorflow.session import materialize
+from sectorflow.session import materialize, materialize_table
+from sectorflow.sources.appended import overwrite_snapshot, read_table_at
 from sectorflow.sources import vendor
 from sectorflow.sources.tables import PRICES, read_table
 
@@ -23,6 +24,7 @@ MODEL_KINDS = ("etf", *OUTSIDE_KINDS)
 NIGHT_FUTURE = "NIGHTF"
 PRICE_CAP = 15000.0
 TURNOVER_START = dt.date(2023, 1, 1)
+TURNOVER_COLUMNS = ["date", "symbol", "turnover"]
 
 
 # ---------------------------------------------------------------- inputs
@@ -184,7 +186,23 @@ def price_cap_universe(spark: SparkSession, root: str, cap: float = PRICE_CAP) -
 
 
 def price_cap_turnover(spark: SparkSession, root: str, start: dt.date = TURNOVER_START,
-                       cap: float = PRICE_CAP) -> DataFrame:
+                       cap: float = PRICE_CAP, out: str | None = None) -> DataFrame:
+    """The turnover snapshot: ``turnover_grid`` overwritten as a table and read back.
+
+    With ``out`` the snapshot is (over)written there.  Otherwise it is written
+    once per run under the checkpoint root, and the ranking jobs of the same
+    run read that stored table instead of recomputing the grid.
+    """
+    if out is not None:
+        overwrite_snapshot(turnover_grid(spark, root, start, cap), out)
+        return read_table_at(spark, out, TURNOVER_COLUMNS)
+    return materialize_table(
+        spark, (root, "price_cap_turnover", start, cap),
+        lambda: turnover_grid(spark, root, start, cap), "turnover").select(*TURNOVER_COLUMNS)
+
+
+def turnover_grid(spark: SparkSession, root: str, start: dt.date = TURNOVER_START,
+                  cap: float = PRICE_CAP) -> DataFrame:
     """Turnover of price-capped stocks on the dates of the first eligible stock.
 
     The spine is the bar dates on or after ``start`` of the eligible stock with

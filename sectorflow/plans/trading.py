@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from sectorflow.functions import exprs
 from sectorflow.functions.exprs import ACCEPTED, BUY, LONG, SELL, SHORT, venue_code
 from sectorflow.plans import market
+from sectorflow.session import work_dir
 from sectorflow.sources import broker
+from sectorflow.sources.appended import append_history, read_table_at, write_per_date
 from sectorflow.sources.tables import read_table
 
 BASE_AMOUNT = 500000.0
@@ -30,6 +32,14 @@ STOP = dict(kind=2, order_type=2, condition=1)
 CANCEL_KIND = 3
 CLOSE = dict(kind=2, order_type=0, price_type=0, condition=4)
 
+ENTRY_COLUMNS = ["date", "etf", "slot", "symbol", "side", "margin_type", "quantity", "amount",
+                 "order_id", "kind", "order_type", "price_type", "condition", "stop_flag"]
+STOP_COLUMNS = ["date", "order_id", "symbol", "lot_seq", "quantity", "side", "trigger",
+                "stop_price", "margin_type", "venue", "kind", "order_number", "unmatched"]
+CANCEL_COLUMNS = ["date", "order_id", "cancel_order_id", "symbol", "kind", "order_number"]
+CLOSE_COLUMNS = ["date", "order_id", "symbol", "lot_seq", "quantity", "side", "close_price",
+                 "margin_type", "kind", "condition"]
+
 # Lots are numbered by lot_seq; a read-back can repeat a lot_seq, so the
 # remaining fields break ties and keep numbering deterministic.
 LOT_ORDER = ("lot_seq", "entry_price", "quantity", "market_price", "venue", "direction")
@@ -127,6 +137,7 @@ def size_entries(priced: DataFrame, base: float = BASE_AMOUNT) -> DataFrame:
 
 
 def entry_orders_of(spark: SparkSession, root: str) -> DataFrame:
+    """Entry order rows of every pick (not written; the entry job stores them)."""
     picks = read_table(spark, root, "pick_sheet")
     elig = combined_eligibility(read_table(spark, root, "eligibility"))
     with_mt = margin_type(picks, elig)
@@ -140,9 +151,21 @@ def entry_orders_of(spark: SparkSession, root: str) -> DataFrame:
         F.lit(0).cast("int").alias("stop_flag"))
 
 
-def entry_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Each pick sized to about 500,000 as a market-on-open entry order row."""
-    return entry_orders_of(spark, root)
+def entry_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Trade-day entry job: each pick sized to about 500,000 as a market-on-open order row.
+
+    Writes, one table per date under ``out`` (or a new folder under the
+    checkpoint root): ``orders`` (the entry rows), ``reconciled`` (the rows
+    with the broker's acknowledgement flags) and ``summary`` (per side).
+    Returns the stored entry rows.
+    """
+    base = out or work_dir(spark, "entry_orders")
+    write_per_date(entry_orders_of(spark, root), f"{base}/orders")
+    stored = read_table_at(spark, f"{base}/orders", ENTRY_COLUMNS)
+    reconciled = reconcile(stored, broker_acks(spark, root))
+    write_per_date(reconciled, f"{base}/reconciled")
+    write_per_date(summarize_orders(spark.read.parquet(f"{base}/reconciled")), f"{base}/summary")
+    return stored
 
 
 def reconcile(orders: DataFrame, acks: DataFrame) -> DataFrame:
@@ -156,7 +179,7 @@ def reconcile(orders: DataFrame, acks: DataFrame) -> DataFrame:
 
 
 def reconcile_acks(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile(entry_orders(spark, root), broker_acks(spark, root))
+    return reconcile(entry_orders_of(spark, root), broker_acks(spark, root))
 
 
 def summarize_orders(reconciled: DataFrame) -> DataFrame:
@@ -252,12 +275,37 @@ def attach_order_numbers(stops: DataFrame, acks: DataFrame) -> DataFrame:
             .withColumn("unmatched", F.col("order_number").isNull()))
 
 
-def stop_orders(spark: SparkSession, root: str) -> DataFrame:
+def stop_rows(spark: SparkSession, root: str) -> DataFrame:
     """One protective stop per open lot of accepted entries, with broker numbers."""
     stops = stops_for(reconcile_acks(spark, root), broker_positions(spark, root))
-    return attach_order_numbers(stops, broker_acks(spark, root)).select(
-        "date", "order_id", "symbol", "lot_seq", "quantity", "side", "trigger", "stop_price",
-        "margin_type", "venue", "kind", "order_number", "unmatched")
+    return attach_order_numbers(stops, broker_acks(spark, root)).select(*STOP_COLUMNS)
+
+
+def protected_entries(reconciled: DataFrame, stops: DataFrame) -> DataFrame:
+    """Entry rows with stop_flag moved from 0 to 1 where their symbol got stops that day."""
+    given = stops.select("date", "symbol", F.lit(True).alias("_stopped")).distinct()
+    flag = F.when((F.col("stop_flag") == 0) & F.col("_stopped").isNotNull(), F.lit(1)) \
+        .otherwise(F.col("stop_flag")).cast("int")
+    return (reconciled.join(given, ["date", "symbol"], "left")
+            .select(*[flag.alias(c) if c == "stop_flag" else F.col(c) for c in reconciled.columns]))
+
+
+def stop_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stop-loss job: the stops of every open lot of accepted entries.
+
+    Writes, one table per date under ``out`` (or a new folder under the
+    checkpoint root): ``stops`` (the stop ledger, stop rows only),
+    ``orders`` (the entry rows with stop_flag 1 where stops were placed) and
+    ``unmatched`` (stop ids the broker returned no order number for).
+    Returns the stored stop ledger.
+    """
+    base = out or work_dir(spark, "stop_orders")
+    write_per_date(stop_rows(spark, root), f"{base}/stops")
+    stops = read_table_at(spark, f"{base}/stops", STOP_COLUMNS)
+    write_per_date(protected_entries(reconcile_acks(spark, root), stops), f"{base}/orders")
+    write_per_date(stops.where(F.col("unmatched")).select("date", "order_id", "symbol"),
+                   f"{base}/unmatched")
+    return stops
 
 
 def cancels_for(stops: DataFrame, lots: DataFrame) -> DataFrame:
@@ -267,9 +315,15 @@ def cancels_for(stops: DataFrame, lots: DataFrame) -> DataFrame:
         F.lit(CANCEL_KIND).cast("int").alias("kind"), "order_number")
 
 
-def cancel_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Cancels of the stops of symbols still held at the day's last snapshot."""
-    return cancels_for(stop_orders(spark, root), broker_positions(spark, root))
+def cancel_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """End-of-day job: cancels of the stops of symbols still held at the day's last snapshot.
+
+    The cancel table is written per date under ``out`` (or a new folder under
+    the checkpoint root) and returned as stored.
+    """
+    path = out or work_dir(spark, "cancel_orders")
+    write_per_date(cancels_for(stop_rows(spark, root), broker_positions(spark, root)), path)
+    return read_table_at(spark, path, CANCEL_COLUMNS)
 
 
 def closes_for(lots: DataFrame, entries: DataFrame, markup: float = CLOSE_MARKUP) -> DataFrame:
@@ -288,11 +342,24 @@ def closes_for(lots: DataFrame, entries: DataFrame, markup: float = CLOSE_MARKUP
         venue_code("venue").alias("venue"))
 
 
-def close_orders(spark: SparkSession, root: str) -> DataFrame:
-    """One opposite-side market-on-close order per open lot at the day's last snapshot."""
-    return closes_for(broker_positions(spark, root), entry_orders(spark, root)).select(
-        "date", "order_id", "symbol", "lot_seq", "quantity", "side", "close_price",
-        "margin_type", "kind", "condition")
+def close_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One opposite-side market-on-close order per open lot, with its venue code."""
+    return closes_for(broker_positions(spark, root), entry_orders_of(spark, root))
+
+
+def close_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """End-of-day job: one opposite-side market-on-close order per open lot.
+
+    The rows, with order and price type and the venue code, are appended to
+    the close history under ``out`` (or a new folder under the checkpoint
+    root); the history keeps every run.  Returns this run's rows.
+    """
+    path = out or work_dir(spark, "close_history")
+    rows = close_rows(spark, root)
+    append_history(rows.select(*CLOSE_COLUMNS, "venue",
+                               *[F.lit(CLOSE[k]).cast("int").alias(k)
+                                 for k in ("order_type", "price_type")]), path)
+    return rows.select(*CLOSE_COLUMNS)
 
 
 def movers(lots: DataFrame, pct: float = MOVER_PCT) -> DataFrame:

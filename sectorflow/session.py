@@ -84,6 +84,23 @@ def materialize(spark: SparkSession, key: tuple, build):
     return df
 
 
+def materialize_table(spark: SparkSession, key: tuple, build, name: str):
+    """Write ``build()`` once per session and key as a Parquet table and read it back.
+
+    The table goes to a new folder under the shared checkpoint root; later
+    readers in the same run read the stored table.
+    """
+    sc = spark.sparkContext
+    full = (sc.applicationId, "table", *key)
+    df = _MATERIALIZED.get(full)
+    if df is None:
+        path = work_dir(spark, name)
+        build().write.mode("overwrite").parquet(path)
+        df = spark.read.parquet(path)
+        _MATERIALIZED[full] = df
+    return df
+
+
 def forget_materialized() -> None:
     """Drop the per-session results of ``materialize`` (for timing runs)."""
     _MATERIALIZED.clear()

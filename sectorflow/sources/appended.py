@@ -1,4 +1,6 @@
-"""Append-only history tables: each run adds its rows and nothing is rewritten.
+"""Tables the jobs write: append-only histories, current-state snapshots, per-date tables.
+
+Histories: each run adds its rows and nothing is rewritten.
 
 A history is a Parquet folder partitioned by ``date``.  Every append is one
 write job that only adds files; Spark's file committer publishes a job's
@@ -36,3 +38,25 @@ def read_history(spark: SparkSession, path: str, columns: list[str] | None = Non
         return None
     df = spark.read.option("mergeSchema", True).parquet(path)
     return df.select(*columns) if columns else df
+
+
+def overwrite_snapshot(rows: DataFrame, path: str) -> None:
+    """Replace the current-state table at ``path``; an empty ``rows`` resets it to empty
+    with its schema."""
+    rows.write.mode("overwrite").parquet(path)
+
+
+def write_per_date(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ("date",)) -> None:
+    """Write one table per date: the dates in ``rows`` are replaced, other dates are kept.
+
+    Dynamic partition overwrite replaces only the partitions the job writes,
+    so re-running a day rewrites that day and nothing else.
+    """
+    (rows.repartition(*partition_by)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def read_table_at(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A written table read back with ``columns`` in order."""
+    return spark.read.parquet(path).select(*columns)

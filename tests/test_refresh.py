@@ -164,3 +164,18 @@ def test_csv_export_round_trip(spark, odd_dir):
     assert dict(back.dtypes) == dict(refresh.bar_history(spark, odd_dir).dtypes)
     want = rows_of(refresh.bar_history(spark, odd_dir).toPandas(), COLS)
     assert rows_of(back.toPandas(), COLS) == want
+
+
+def test_symbol_seen_in_one_batch_only_is_stored(spark):
+    # Made-up single fetch: nothing is stored yet, so nothing is deleted.
+    feed = spark.createDataFrame(
+        [(7, 0, "2024-01-10 18:00:00", "NEW.T", "2024-01-09", 5.0, 120)],
+        "batch_id long, seq long, fetched_at string, ticker string, date string, close double, "
+        "volume long")
+    feed = feed.select(
+        "batch_id", "seq", F.to_timestamp("fetched_at").alias("fetched_at"), "ticker",
+        F.to_date("date").alias("date"),
+        *[F.lit(None).cast("double").alias(c) for c in ("open", "high", "low")],
+        "close", F.lit(None).cast("double").alias("adj_close"), "volume")
+    got = ingest.fold_batches(feed).select("ticker", "close", "volume").collect()
+    assert [tuple(r) for r in got] == [("NEW.T", 5.0, 120)]

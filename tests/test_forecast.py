@@ -57,3 +57,34 @@ def test_sector_models_satisfy_kkt(spark, small_dir):
         active = w != 0
         assert np.allclose(grad[active], mdl.ALPHA * np.sign(w[active]), atol=1e-9)
         assert np.all(np.abs(grad[~active]) <= mdl.ALPHA + 1e-9)
+
+
+def test_sector_models_reach_mllib_objective(spark, small_dir):
+    """An independent solver on the same standardised rows reaches the same L1 objective."""
+    import numpy as np
+    from pyspark.ml.linalg import Vectors
+    from pyspark.ml.regression import LinearRegression
+
+    from sectorflow.operators import models as mdl
+    from sectorflow.plans import forecast as fc
+    split = fc.sector_split(spark, small_dir)
+    train = split.where(split.role == mdl.TRAIN).select("target", "x", "target1").toPandas()
+    fitted = {r["target"]: r for r in fc.sector_lasso_models(spark, small_dir).collect()}
+
+    def objective(z, y, w, b):
+        r = y - b - z @ w
+        return r @ r / (2 * len(y)) + mdl.ALPHA * np.abs(w).sum()
+
+    for target in sorted(fitted)[:4]:
+        g = train[train["target"] == target]
+        m = fitted[target]
+        z = (np.vstack(g["x"].to_numpy()) - np.array(m["mean"])) / np.array(m["scale"])
+        y = g["target1"].to_numpy(dtype=float)
+        df = spark.createDataFrame([(Vectors.dense(row), float(v)) for row, v in zip(z, y)],
+                                   ["features", "label"])
+        lr = LinearRegression(regParam=mdl.ALPHA, elasticNetParam=1.0, standardization=False,
+                              fitIntercept=True, tol=1e-12, maxIter=1000).fit(df)
+        ours = objective(z, y, np.array(m["coef"]), m["intercept"])
+        theirs = objective(z, y, lr.coefficients.toArray(), lr.intercept)
+        assert ours <= theirs + 1e-12
+        assert abs(ours - theirs) <= 1e-7 * max(1.0, theirs)

@@ -73,3 +73,52 @@ def read_symbol_csvs(spark: SparkSession, folder: str) -> DataFrame:
         "symbol", F.col("Date").alias("date"), F.col("Open").alias("open"),
         F.col("High").alias("high"), F.col("Low").alias("low"), F.col("Close").alias("close"),
         F.col("`Adj Close`").alias("adj_close"), F.col("Volume").alias("volume"))
+
+
+# Header layouts of legacy bar files: equity bars carry an adjusted close,
+# yield and rate files do not.
+LEGACY_WITH_ADJ = "Date,Open,High,Low,Close,Adj Close,Volume"
+LEGACY_WITHOUT_ADJ = "Date,Open,High,Low,Close,Volume"
+
+
+def read_legacy_bar_files(spark: SparkSession, folder: str, intervals: tuple[str, ...] = ("1d",)
+                          ) -> DataFrame:
+    """Bars from the legacy layout ``<folder>/<interval>/<symbol>.csv``.
+
+    Symbol and interval come from the file path.  CSV columns bind by
+    position and the files come in two header layouts, so every file is read
+    once as seven text columns; each file's header row (one row per file)
+    tells which layout its data rows follow, and the values are typed from
+    the right positions.  A file with any other header fails the job rather
+    than being read wrongly.  Columns: symbol, interval, date and the six
+    values (``adj_close`` null where the layout has none).
+    """
+    glob = f"{folder.rstrip('/')}/{{{','.join(intervals)}}}/*.csv"
+    text = ", ".join(f"c{i} string" for i in range(7))
+    raw = (spark.read.schema(text).option("header", False).option("nullValue", "").csv(glob)
+           .withColumn("path", F.col("_metadata.file_path")))
+    is_header = F.col("c0") == "Date"
+    header = F.concat_ws(",", *[F.col(f"c{i}") for i in range(7)])
+    layouts = raw.where(is_header).select("path", header.alias("layout"))
+    rows = raw.where(~is_header).join(layouts, "path", "left")
+    with_adj = F.col("layout") == LEGACY_WITH_ADJ
+    known = with_adj | (F.col("layout") == LEGACY_WITHOUT_ADJ)
+    checked = F.when(known, F.col("c0")).otherwise(
+        F.raise_error(F.concat(F.lit("unknown bar file layout: "), F.col("path"))))
+
+    def num(c):
+        return F.col(c).try_cast("double")
+
+    def count(c):
+        # Files written with a gap in the column hold counts as "1200.0".
+        v = num(c)
+        return F.when(v == F.floor(v), v.cast("bigint"))
+
+    return rows.select(
+        F.regexp_extract("path", r"([^/]+)\.csv$", 1).alias("symbol"),
+        F.regexp_extract("path", r"([^/]+)/[^/]+\.csv$", 1).alias("interval"),
+        F.try_to_date(checked, "yyyy-MM-dd").alias("date"),
+        num("c1").alias("open"), num("c2").alias("high"), num("c3").alias("low"),
+        num("c4").alias("close"),
+        F.when(with_adj, num("c5")).alias("adj_close"),
+        F.when(with_adj, count("c6")).otherwise(count("c5")).alias("volume"))

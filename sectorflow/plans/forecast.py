@@ -9,14 +9,16 @@ statistics, never rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorflow.functions.exprs import BUY, SELL, is_finite, safe_ratio
 from sectorflow.operators import models, series
-from sectorflow.plans import features, market, restrictions
+from sectorflow.plans import features, market, restrictions, trading
 from sectorflow.session import materialize, work_dir
-from sectorflow.sources.appended import append_history
+from sectorflow.sources.appended import append_history, overwrite_snapshot
 from sectorflow.sources.tables import read_table
 
 TOP_SECTORS = 3
@@ -128,13 +130,14 @@ def select_extreme_sectors(spark: SparkSession, root: str) -> DataFrame:
     return select_extremes(rank_sectors(spark, root))
 
 
-def candidates_for(selected: DataFrame, spark: SparkSession, root: str) -> DataFrame:
+def candidates_for(selected: DataFrame, spark: SparkSession, root: str,
+                   start: dt.date = market.TURNOVER_START) -> DataFrame:
     """Member stocks of each selected sector: price-capped, with turnover, not restricted."""
     etfs = read_table(spark, root, "sector_etfs").select(F.col("etf").alias("target"), "sector_id")
     stocks = (read_table(spark, root, "instruments")
               .where((F.col("kind") == "stock") & F.col("sector_id").isNotNull())
               .select("symbol", "sector_id", "ordinal"))
-    traded = market.price_cap_turnover(spark, root).select("symbol").distinct()
+    traded = market.price_cap_turnover(spark, root, start).select("symbol").distinct()
     members = stocks.join(traded, "symbol", "left_semi")
     sessions = restrictions.pick_sessions(read_table(spark, root, "trading_calendar"),
                                           selected.select("date"))
@@ -246,9 +249,32 @@ def sector_signals(spark: SparkSession, root: str) -> DataFrame:
     return select_extremes(rank_two_sided(sector_predictions(spark, root)))
 
 
-def daily_forecast_picks(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast job with the full feature set: 17 sector models, ranking and picks."""
-    selected = select_extremes(rank_two_sided(sector_predictions(spark, root)))
-    top = top_constituents_of(candidates_for(selected, spark, root),
-                              market.liquidity_score(spark, root))
-    return pick_list(selected, top)
+PICK_COLUMNS = ["date", "pred", "etf", "rank", "slot", "symbol", "side"]
+
+
+def daily_forecast_picks(spark: SparkSession, root: str, out: str | None = None,
+                         start: dt.date = market.TURNOVER_START) -> DataFrame:
+    """Forecast job with the full feature set: 17 sector models, ranking and picks.
+
+    Writes under ``out`` (or a new folder under the checkpoint root):
+    ``predictions`` (this run's sector predictions, overwritten) and
+    ``prediction_history`` (appended); ``picks`` (the pick list handed to
+    trading, overwritten) and ``pick_history`` (appended with an empty
+    realised return ``target1``); ``stop_ledger`` reset to empty with its
+    schema, ready for the trade day.  Turnover ranks stocks from ``start``.
+    Returns the stored pick list, buys first.
+    """
+    base = out or work_dir(spark, "daily_forecast")
+    overwrite_snapshot(sector_predictions(spark, root).select("date", "target", "pred"),
+                       f"{base}/predictions")
+    preds = spark.read.parquet(f"{base}/predictions")
+    append_history(preds, f"{base}/prediction_history")
+    selected = select_extremes(rank_two_sided(preds))
+    top = top_constituents_of(candidates_for(selected, spark, root, start),
+                              market.liquidity_score(spark, root, start))
+    overwrite_snapshot(pick_list(selected, top).coalesce(1), f"{base}/picks")
+    picks = spark.read.parquet(f"{base}/picks").select(*PICK_COLUMNS)
+    append_history(picks.withColumn("target1", F.lit(None).cast("double")),
+                   f"{base}/pick_history")
+    overwrite_snapshot(trading.stop_rows(spark, root).limit(0), f"{base}/stop_ledger")
+    return picks.orderBy(F.col("side").desc(), "rank", "etf", "slot")

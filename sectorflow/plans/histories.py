@@ -30,7 +30,7 @@ from sectorflow.session import work_dir
 from sectorflow.sources.appended import append_history, read_history
 from sectorflow.sources.tables import read_table
 
-PICK_COLUMNS = ["date", "pred", "etf", "rank", "slot", "symbol", "side"]
+PICK_COLUMNS = forecast.PICK_COLUMNS
 
 # Record names of the order history, in the order the trade day writes them.
 RECORDS = ("entry", "stop", "cancel", "close")

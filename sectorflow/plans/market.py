@@ -223,9 +223,9 @@ def turnover_grid(spark: SparkSession, root: str, start: dt.date = TURNOVER_STAR
     return grid.join(turnover, ["symbol", "date"], "left").select("date", "symbol", "turnover")
 
 
-def liquidity_score(spark: SparkSession, root: str) -> DataFrame:
+def liquidity_score(spark: SparkSession, root: str, start: dt.date = TURNOVER_START) -> DataFrame:
     """Turnover level, its one-row change and its deviation from a 20-row mean."""
-    t = price_cap_turnover(spark, root)
+    t = price_cap_turnover(spark, root, start)
     w = series.by_symbol()
     frame = w.rowsBetween(-19, 0)
     f = forward_fill("turnover", w)

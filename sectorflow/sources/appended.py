@@ -14,6 +14,7 @@ both copies, as a ledger should.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.sources.history import path_exists
@@ -30,13 +31,20 @@ def append_history(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (
 
 
 def read_history(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame | None:
-    """Every appended row, with the merged schema of all runs; ``None`` if nothing was appended.
+    """Every appended row, with the merged schema of all runs; ``None`` if no row was appended.
 
-    ``columns`` fixes the output order (partition columns otherwise come last).
+    An append of no rows to a partitioned history writes no data file, so a
+    history can exist and still hold nothing.  ``columns`` fixes the output
+    order (partition columns otherwise come last).
     """
     if not path_exists(spark, path):
         return None
-    df = spark.read.option("mergeSchema", True).parquet(path)
+    try:
+        df = spark.read.option("mergeSchema", True).parquet(path)
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
     return df.select(*columns) if columns else df
 
 

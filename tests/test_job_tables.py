@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.plans import forecast, market, trading
+from sectorflow.sources.appended import read_history
 from tests.compare import rows_of
 
 EARLY = dt.date(2019, 1, 1)
@@ -99,3 +100,27 @@ def test_ror1_predictions_append_history(spark, small_dir, scratch_dir):
     cols = ["date", "target", "pred"]
     assert len(once) > 0
     assert rows_of(history, cols) == rows_of(pd.concat([once, once]), cols)
+
+
+def test_forecast_job_writes_its_tables(spark, tiny_dir, scratch_dir):
+    out = os.path.join(scratch_dir, "forecast")
+    picks = forecast.daily_forecast_picks(spark, tiny_dir, out).toPandas()
+    again = forecast.daily_forecast_picks(spark, tiny_dir, out).toPandas()
+    assert list(picks.columns) == forecast.PICK_COLUMNS
+    assert rows_of(again, list(picks.columns)) == rows_of(picks, list(picks.columns))
+    sides = list(picks["side"])
+    assert sides == sorted(sides, reverse=True)
+    preds = forecast.sector_predictions(spark, tiny_dir).select("date", "target", "pred")
+    assert assert_same_rows(spark.read.parquet(f"{out}/predictions"), preds) > 0
+    history = spark.read.parquet(f"{out}/prediction_history")
+    assert history.count() == 2 * preds.count()
+    stored = spark.read.parquet(f"{out}/picks").toPandas()
+    assert rows_of(stored, list(picks.columns)) == rows_of(picks, list(picks.columns))
+    picked = read_history(spark, f"{out}/pick_history")
+    if len(picks) == 0:
+        assert picked is None
+    else:
+        picked = picked.toPandas()
+        assert len(picked) == 2 * len(picks) and picked["target1"].isna().all()
+    ledger = spark.read.parquet(f"{out}/stop_ledger")
+    assert ledger.count() == 0 and ledger.columns == trading.STOP_COLUMNS

@@ -60,8 +60,11 @@ def filled_picks(history: DataFrame, bars: DataFrame, limit: float = forecast.RE
 def pick_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append every day's saved pick list to the pick history and read it back filled."""
     path = out or work_dir(spark, "pick_history")
-    append_picks(read_table(spark, root, "pick_sheet"), path)
+    picks = read_table(spark, root, "pick_sheet")
+    append_picks(picks, path)
     history = read_history(spark, path)
+    if history is None:  # nothing appended yet: an empty history of the same shape
+        history = picks.select(*PICK_COLUMNS, F.lit(None).cast("double").alias("target1")).limit(0)
     return filled_picks(history, market.latest_fetch_bars(spark, root))
 
 
@@ -70,7 +73,8 @@ def prediction_history(spark: SparkSession, root: str, out: str | None = None) -
     path = out or work_dir(spark, "prediction_history")
     preds = forecast.sector_predictions(spark, root).select("date", "target", "pred")
     append_history(preds, path)
-    return read_history(spark, path, ["date", "target", "pred"])
+    history = read_history(spark, path, ["date", "target", "pred"])
+    return preds.limit(0) if history is None else history
 
 
 # ---------------------------------------------------------------- orders
@@ -102,7 +106,14 @@ def order_history(spark: SparkSession, root: str, out: str | None = None) -> Dat
     records = order_records(spark, root)
     for name in RECORDS:
         append_history(records[name].withColumn("record", F.lit(name)), path)
-    return read_history(spark, path, ORDER_COLUMNS)
+    history = read_history(spark, path, ORDER_COLUMNS)
+    if history is None:  # nothing appended yet: the merged shape of the four records, empty
+        shape = records[RECORDS[0]].withColumn("record", F.lit(RECORDS[0]))
+        for name in RECORDS[1:]:
+            shape = shape.unionByName(records[name].withColumn("record", F.lit(name)),
+                                      allowMissingColumns=True)
+        history = shape.select(*ORDER_COLUMNS).limit(0)
+    return history
 
 
 # ---------------------------------------------------------------- turnover export

@@ -14,9 +14,8 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
 from sectorflow.llm.common import read_table, stored
@@ -36,6 +35,8 @@ SCAN = pa.struct([
     ("n_words", pa.int64()), ("hit", pa.list_(pa.int32())), ("items", pa.list_(pa.string())),
     ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
 SCAN_FIELDS = [f.name for f in SCAN]
+#: Working columns, named so that no table has them already.
+FOUND, MORE = "_benchmark_scan", "_benchmark_scan_part"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -82,37 +83,44 @@ def scan_text(automaton, text: str | None) -> tuple[int, list[int], list[str], l
     return len(words), hit.tolist(), sorted(str(i) for i in items if i is not None), spans
 
 
-def _scan(docs: DataFrame, items: list[tuple], window: int) -> DataFrame:
-    """``docs`` with the column ``scan``: what one automaton over ``items`` finds in ``text``."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
+def scanner(spark: SparkSession, items: list[tuple], window: int = WINDOW):
+    """Column function from text to what one automaton over ``items`` (id, text) finds in it."""
+    shared = spark.sparkContext.broadcast(items)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = build_automaton(shared.value, window)
-        for batch in batches:
-            rows = [dict(zip(SCAN_FIELDS, scan_text(automaton, t.as_py()))) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, SCAN)],
-                                             [*batch.schema.names, "scan"])
+        for texts in batches:
+            yield pa.array([dict(zip(SCAN_FIELDS, scan_text(automaton, t.as_py()))) for t in texts], SCAN)
 
-    return docs.mapInArrow(scan, T.StructType([*docs.schema.fields, T.StructField("scan", from_arrow_type(SCAN))]))
+    # Declared non-deterministic so that a filter on the result does not scan the text again.
+    return F.arrow_udf(scan, from_arrow_type(SCAN)).asNondeterministic()
 
 
-def _judge(docs: DataFrame, benchmark: DataFrame, window: int, automaton_bytes: int) -> DataFrame:
-    """Add ``scan`` to (row, text), reading the benchmark in parts that fit one automaton each."""
+def _with_scan(docs: DataFrame, benchmark: DataFrame, window: int, automaton_bytes: int) -> DataFrame:
+    """``docs`` and a column FOUND; a large benchmark is read in parts that fit one automaton each."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // automaton_bytes) or 1
     for part in range(parts):
         mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        found = _scan(docs.select("row", "text", *(["before"] if part else [])), [tuple(r) for r in mine], window)
+        found = scanner(docs.sparkSession, [tuple(r) for r in mine], window)(F.col("text"))
         if part:
-            found = found.withColumn("scan", F.struct("scan.n_words", *(
-                F.array_union(f"before.{c}", f"scan.{c}").alias(c) for c in ("hit", "items", "spans"))))
+            docs = docs.withColumn(MORE, found).withColumn(FOUND, F.struct(f"{FOUND}.n_words", *(
+                F.array_union(f"{FOUND}.{c}", f"{MORE}.{c}").alias(c) for c in ("hit", "items", "spans")))).drop(MORE)
+        else:
+            docs = docs.withColumn(FOUND, found)
         if parts > 1:
-            found = stored(found.select("row", "text", F.col("scan").alias("before")), "benchmark-scan")
-            docs = found
-    found = found.withColumnRenamed("before", "scan") if parts > 1 else found
-    n_hit = F.size("scan.hit").cast("long")
-    return found.withColumns({"n_hit": n_hit, "contaminated": (n_hit > 0) & (20 * n_hit >= F.col("scan.n_words"))})
+            docs = stored(docs, "benchmark-scan")
+    return docs
+
+
+def n_hit() -> Column:
+    return F.size(f"{FOUND}.hit").cast("long")
+
+
+def contaminated() -> Column:
+    """At least a twentieth of the words, and at least one, lie in benchmark windows."""
+    return (n_hit() > 0) & (20 * n_hit() >= F.col(f"{FOUND}.n_words"))
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -125,10 +133,11 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     and no hits, repeated rows are judged one by one, and an empty benchmark matches nothing.
     Items without id count as hits but are not listed.  Other columns are ignored.
     """
-    found = _judge(documents.select(F.struct("doc_id").alias("row"), "text"), benchmark, window, automaton_bytes)
+    found = _with_scan(documents.select("doc_id", "text"), benchmark, window, automaton_bytes)
     return found.select(
-        "row.doc_id", "scan.n_words", "n_hit", F.size("scan.items").cast("long").alias("n_items"),
-        F.array_sort("scan.items").alias("items"), "contaminated", F.array_sort("scan.spans").alias("spans"))
+        "doc_id", f"{FOUND}.n_words", n_hit().alias("n_hit"), F.size(f"{FOUND}.items").cast("long").alias("n_items"),
+        F.array_sort(f"{FOUND}.items").alias("items"), contaminated().alias("contaminated"),
+        F.array_sort(f"{FOUND}.spans").alias("spans"))
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +151,5 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                       automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
     """``docs`` with all its columns, without the contaminated documents."""
-    others = F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c != "text"))
-    found = _judge(docs.select(others.alias("row"), "text"), benchmark, window, automaton_bytes)
-    return found.where(~F.col("contaminated")).select(
-        *("text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    found = _with_scan(docs, benchmark, window, automaton_bytes)
+    return found.where(~contaminated()).drop(FOUND)

@@ -36,7 +36,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each remaining document, with the text that they decode to."""
-    return byte_bpe.encode_and_decode(docs).select("doc_id", "ids", F.decode("decoded", F.lit("UTF-8")).alias("text"))
+    return byte_bpe.encode_and_decode(docs).select("doc_id", "ids", F.decode("decoded", "UTF-8").alias("text"))
 
 
 STAGES = [

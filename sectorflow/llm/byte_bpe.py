@@ -31,22 +31,23 @@ QUERY_BYTES = 100
 #: Encoded words that a task remembers, and tokens that it decodes at a time.
 MEMORY_WORDS, DECODE_TOKENS = 200_000, 1_000_000
 
+# A token's row knows its position and size in bytes and the token behind it.  ``pair`` packs rank,
+# position and size of the first token of a pair, so its minimum is the leftmost pair of least rank.
+# The merged token takes the row of the second one, whose token behind stays right.
 ENCODE = """
 with recursive merging as (
-    select word, pos, token, 0 as step from start
+    select word, pos, size, token, behind, 0 as step from start
     union all
-    select word, pos, case when pair = best then pair >> 32 else token end, step + 1
-    from (
-        select *, min(pair) over (partition by word) as best,
-               lag(pair) over (partition by word order by pos) as pair_before
-        from (
-            select t.word, t.pos, t.token, t.step, (m.rank << 32) + t.pos as pair
-            from (select *, lead(token) over (partition by word order by pos) as next_token from merging) t
-            left join merges m on m.a = t.token and m.b = t.next_token))
-    where best is not null and pair_before is distinct from best
+    select s.word, if(s.pos = b.second, b.first, s.pos), if(s.pos = b.second, s.size + b.second - b.first, s.size),
+           if(s.pos = b.second, b.merged, s.token), if(s.pos + s.size = b.first, b.merged, s.behind), s.step + 1
+    from merging s join (
+        select word, pair >> 40 as merged, (pair >> 20) & 1048575 as first, first + (pair & 1048575) as second
+        from (select t.word, min((m.rank << 40) + (t.pos << 20) + t.size) as pair
+              from merging t join merges m on m.a = t.token and m.b = t.behind group by t.word)) b using (word)
+    where s.pos <> b.first
 )
 select word, list(token order by pos) as tokens
-from (select * from merging qualify step = max(step) over (partition by word))
+from merging join (select word, max(step) as step from merging group by word) using (word, step)
 group by word
 """
 
@@ -112,11 +113,14 @@ class Codec:
                 todo.append((word, data))
         if todo:
             sizes = np.array([len(data) for _, data in todo])
+            token = self.single[np.frombuffer(b"".join(data for _, data in todo), np.uint8)]
+            behind = np.append(token[1:], -1)
+            behind[np.cumsum(sizes) - 1] = -1
             self.db.register("start", pa.table({
                 "word": np.repeat(np.arange(len(todo)), sizes),
                 "pos": np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes),
-                "token": self.single[np.frombuffer(b"".join(data for _, data in todo), np.uint8)]}))
-            found = self.db.execute(ENCODE).to_arrow_table()
+                "size": np.ones(len(token), np.int64), "token": token, "behind": behind}))
+            found = self.db.sql(ENCODE).to_arrow_table()
             tokens = found["tokens"].combine_chunks()
             ends = np.asarray(tokens.offsets) * 4
             packed = np.asarray(tokens.values).astype("<u4").tobytes()

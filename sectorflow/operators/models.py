@@ -212,11 +212,14 @@ def _solve(alpha: float):
         mean = sx / n
         cov = sxx / n - np.outer(mean, mean)
         var = np.clip(np.diag(cov), 0.0, None)
-        sd = np.sqrt(var)
+        # The difference of large sums leaves rounding noise where a feature is constant.
+        flat = var <= 1e-12 * mean ** 2
+        cov[flat, :] = cov[:, flat] = 0.0
+        sd = np.where(flat, 0.0, np.sqrt(var))
         scale = np.where(sd == 0, 1.0, sd)
         my = sy / n
         gram = cov / np.outer(scale, scale)
-        c = (sxy / n - mean * my) / scale
+        c = np.where(flat, 0.0, sxy / n - mean * my) / scale
         w, it = _coordinate_descent(gram, c, alpha)
         return pd.DataFrame([{
             "target": key[0], "n_train": n, "names": names, "mean": mean.tolist(),

@@ -192,10 +192,10 @@ def next_bar_returns(picks: DataFrame, bars: DataFrame, limit: float = RETURN_LI
     """Each pick's next-bar open-to-close return, capped where the extreme breached ``limit``.
 
     ``picks`` needs ``date``, ``symbol`` and ``side``; its other columns are
-    carried through.  Picks and bars are interleaved per symbol in date order
-    (a bar sorts before a pick of the same date) and each pick takes the
-    first bar after it: an as-of lookup in one sort per symbol, with no range
-    join.  Adds ``next_date`` and ``realized``.
+    carried through.  Picks and bars are interleaved per symbol from the latest
+    date back (a pick sorts before a bar of the same date) and each pick takes
+    the last bar seen so far: an as-of lookup in one sort and one running
+    value per symbol, with no range join.  Adds ``next_date`` and ``realized``.
     """
     extra = [c for c in picks.columns if c not in ("date", "symbol", "side")]
     bar_type = "struct<date:date,open:double,high:double,low:double,close:double>"
@@ -205,9 +205,9 @@ def next_bar_returns(picks: DataFrame, bars: DataFrame, limit: float = RETURN_LI
         "date", "symbol", F.lit(None).cast("int").alias("side"),
         *[F.lit(None).cast(picks.schema[c].dataType).alias(c) for c in extra],
         F.lit(0).alias("_kind"), F.struct("date", "open", "high", "low", "close").alias("bar"))
-    w = (Window.partitionBy("symbol").orderBy("date", "_kind")
-         .rowsBetween(1, Window.unboundedFollowing))
-    both = p.unionByName(b).withColumn("nb", F.first("bar", ignorenulls=True).over(w))
+    w = (Window.partitionBy("symbol").orderBy(F.desc("date"), F.desc("_kind"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = p.unionByName(b).withColumn("nb", F.last("bar", ignorenulls=True).over(w))
     o = F.col("nb.open")
     day = safe_ratio(F.col("nb.close") - o, o)
     low = safe_ratio(F.col("nb.low") - o, o)

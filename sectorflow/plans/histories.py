@@ -39,9 +39,6 @@ ORDER_COLUMNS = ["date", "record", "order_id", "symbol", "side", "kind", "lot_se
                  "amount", "margin_type", "stop_flag", "ordered_flag", "stop_price",
                  "cancel_order_id", "order_number", "close_price", "condition", "venue"]
 
-# The wide export has one column per eligible stock; beyond this many the
-# universe is not the one the legacy file is meant for.
-MAX_EXPORT_COLUMNS = 10000
 
 
 # ---------------------------------------------------------------- picks
@@ -119,17 +116,10 @@ def order_history(spark: SparkSession, root: str, out: str | None = None) -> Dat
 # ---------------------------------------------------------------- turnover export
 
 def export_symbols(spark: SparkSession, root: str) -> list[str]:
-    """Price-capped stocks in universe order: the export's columns.
-
-    A dimension of the universe, bounded and checked before it becomes a
-    column list.
-    """
+    """Price-capped stocks in universe order: the export's columns."""
     eligible = market.price_cap_universe(spark, root).select("symbol").join(
         market.instruments(spark, root).select("symbol", "ordinal"), "symbol")
-    rows = eligible.orderBy("ordinal", "symbol").limit(MAX_EXPORT_COLUMNS + 1).collect()
-    if len(rows) > MAX_EXPORT_COLUMNS:
-        raise ValueError(f"more than {MAX_EXPORT_COLUMNS} stocks for the wide turnover export")
-    return [r.symbol for r in rows]
+    return [r.symbol for r in eligible.orderBy("ordinal", "symbol").collect()]
 
 
 def turnover_matrix(turnover: DataFrame, symbols: list[str]) -> DataFrame:

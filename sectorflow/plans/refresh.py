@@ -109,13 +109,14 @@ def stream_refresh(spark: SparkSession, landing: str, ticker_map: DataFrame, bas
                    checkpoint: str, glob: str | None = None) -> None:
     """Fold landed Parquet batch files into the history as a Structured Stream.
 
-    Each micro-batch runs ``refresh_bar_history``; the stream's checkpoint
+    All landed files form one micro-batch, as a fetch batch may span several
+    of them.  Each micro-batch runs ``refresh_bar_history``; the stream's checkpoint
     records which files were consumed and the ledger which batch ids were
     applied, so a restart neither loses nor re-applies a batch.  Runs with
     ``availableNow`` and returns when every landed file is processed.
     """
     schema = spark.read.parquet(landing if glob is None else f"{landing}/{glob}").schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema)
     if glob is not None:
         reader = reader.option("pathGlobFilter", glob)
     stream = reader.parquet(landing)

@@ -16,7 +16,7 @@ from sectorflow.functions.exprs import ACCEPTED, BUY, LONG, SELL, SHORT, venue_c
 from sectorflow.plans import market
 from sectorflow.session import work_dir
 from sectorflow.sources import broker
-from sectorflow.sources.appended import append_history, read_table_at, write_per_date
+from sectorflow.sources.appended import append_history, write_per_date
 from sectorflow.sources.tables import read_table
 
 BASE_AMOUNT = 500000.0
@@ -160,11 +160,10 @@ def entry_orders(spark: SparkSession, root: str, out: str | None = None) -> Data
     Returns the stored entry rows.
     """
     base = out or work_dir(spark, "entry_orders")
-    write_per_date(entry_orders_of(spark, root), f"{base}/orders")
-    stored = read_table_at(spark, f"{base}/orders", ENTRY_COLUMNS)
+    stored = write_per_date(entry_orders_of(spark, root), f"{base}/orders").select(*ENTRY_COLUMNS)
     reconciled = reconcile(stored, broker_acks(spark, root))
-    write_per_date(reconciled, f"{base}/reconciled")
-    write_per_date(summarize_orders(spark.read.parquet(f"{base}/reconciled")), f"{base}/summary")
+    reconciled = write_per_date(reconciled, f"{base}/reconciled")
+    write_per_date(summarize_orders(reconciled), f"{base}/summary")
     return stored
 
 
@@ -300,8 +299,7 @@ def stop_orders(spark: SparkSession, root: str, out: str | None = None) -> DataF
     Returns the stored stop ledger.
     """
     base = out or work_dir(spark, "stop_orders")
-    write_per_date(stop_rows(spark, root), f"{base}/stops")
-    stops = read_table_at(spark, f"{base}/stops", STOP_COLUMNS)
+    stops = write_per_date(stop_rows(spark, root), f"{base}/stops").select(*STOP_COLUMNS)
     write_per_date(protected_entries(reconcile_acks(spark, root), stops), f"{base}/orders")
     write_per_date(stops.where(F.col("unmatched")).select("date", "order_id", "symbol"),
                    f"{base}/unmatched")
@@ -322,8 +320,7 @@ def cancel_orders(spark: SparkSession, root: str, out: str | None = None) -> Dat
     the checkpoint root) and returned as stored.
     """
     path = out or work_dir(spark, "cancel_orders")
-    write_per_date(cancels_for(stop_rows(spark, root), broker_positions(spark, root)), path)
-    return read_table_at(spark, path, CANCEL_COLUMNS)
+    return write_per_date(cancels_for(stop_rows(spark, root), broker_positions(spark, root)), path).select(*CANCEL_COLUMNS)
 
 
 def closes_for(lots: DataFrame, entries: DataFrame, markup: float = CLOSE_MARKUP) -> DataFrame:

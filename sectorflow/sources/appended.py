@@ -54,15 +54,18 @@ def overwrite_snapshot(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").parquet(path)
 
 
-def write_per_date(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ("date",)) -> None:
+def write_per_date(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ("date",)) -> DataFrame:
     """Write one table per date: the dates in ``rows`` are replaced, other dates are kept.
 
+    Returns the whole table read back, which is empty if no date ever had a row.
+
     Dynamic partition overwrite replaces only the partitions the job writes,
     so re-running a day rewrites that day and nothing else.
     """
-    (rows.repartition(*partition_by)
+    (rows.hint("rebalance", *partition_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def read_table_at(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -32,10 +32,13 @@ DAY_US = 24 * 3600 * 1_000_000
 
 
 def snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Typed open-lot rows of the snapshot table read as a file stream."""
+    """Typed open-lot rows of the snapshot table read as a file stream.
+
+    All files that have landed form one micro-batch, as a snapshot may span several of them.
+    """
     table = f"{root.rstrip('/')}/{SNAPSHOT_TABLE}.parquet"
     schema = spark.read.parquet(table).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema)
     if is_directory(spark, table):
         raw = reader.parquet(table)
     else:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from sectorflow.operators.models import fit_lasso
 from sectorflow.plans import features, forecast, forecast_sql, restrictions
 from tests.compare import assert_same
 
@@ -88,3 +91,21 @@ def test_sector_models_reach_mllib_objective(spark, small_dir):
         theirs = objective(z, y, lr.coefficients.toArray(), lr.intercept)
         assert ours <= theirs + 1e-12
         assert abs(ours - theirs) <= 1e-7 * max(1.0, theirs)
+
+
+def test_constant_feature_has_scale_one_and_no_weight(spark):
+    rows = [("t", ["a", "flat"], [float(i % 7), 0.1], float(i % 7) / 10) for i in range(300)]
+    train = spark.createDataFrame(rows, "target string, names array<string>, x array<double>, y double")
+    model = fit_lasso(train, alpha=1e-4).first()
+    assert model.scale[1] == 1 and model.coef[1] == 0 and model.coef[0] > 0
+
+
+def test_next_bar_is_the_first_one_after_the_pick(spark):
+    day = dt.date(2024, 1, 1)
+    bars = spark.createDataFrame(
+        [(day + dt.timedelta(days=i), "A", 100.0, 101.0, 99.0, 100.0 + i) for i in (0, 1, 4)],
+        "date date, symbol string, open double, high double, low double, close double")
+    picks = spark.createDataFrame(
+        [(day + dt.timedelta(days=i), "A", forecast.BUY) for i in (0, 1, 2, 4)], "date date, symbol string, side int")
+    got = {r.date.day: (r.next_date and r.next_date.day, r.realized) for r in forecast.next_bar_returns(picks, bars, 0.5).collect()}
+    assert got == {1: (2, 0.01), 2: (5, 0.04), 3: (5, 0.04), 5: (None, None)}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.plans import forecast, market, trading
-from sectorflow.sources.appended import read_history
+from sectorflow.sources.appended import read_history, write_per_date
 from tests.compare import rows_of
 
 EARLY = dt.date(2019, 1, 1)
@@ -124,3 +124,9 @@ def test_forecast_job_writes_its_tables(spark, tiny_dir, scratch_dir):
         assert len(picked) == 2 * len(picks) and picked["target1"].isna().all()
     ledger = spark.read.parquet(f"{out}/stop_ledger")
     assert ledger.count() == 0 and ledger.columns == trading.STOP_COLUMNS
+
+
+def test_table_per_date_without_rows_reads_back_empty(spark, scratch_dir):
+    rows = spark.createDataFrame([], "date date, order_id long")
+    table = write_per_date(rows, os.path.join(scratch_dir, "orders"))
+    assert table.select("date", "order_id").collect() == []

@@ -179,3 +179,11 @@ def test_symbol_seen_in_one_batch_only_is_stored(spark):
         "close", F.lit(None).cast("double").alias("adj_close"), "volume")
     got = ingest.fold_batches(feed).select("ticker", "close", "volume").collect()
     assert [tuple(r) for r in got] == [("NEW.T", 5.0, 120)]
+
+
+def test_batches_spread_over_files_are_folded_whole(spark, small_dir, scratch_dir):
+    landing = f"{scratch_dir}/feed"
+    read_table(spark, small_dir, "bar_feed").repartition(3, "seq").write.parquet(landing)
+    refresh.stream_refresh(spark, landing, market.vendor_ticker_map(spark, small_dir), scratch_dir, f"{scratch_dir}/ckpt")
+    want = rows_of(refresh.bar_history(spark, small_dir).toPandas(), COLS)
+    assert rows_of(refresh.read_bar_history(spark, scratch_dir).toPandas(), COLS) == want

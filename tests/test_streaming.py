@@ -86,3 +86,13 @@ def test_unfilled_fills_at_10_400_and_never(spark, scratch_dir):
                  for r in st.read_unfilled(spark, f"{scratch_dir}/report").collect())
     assert got == [(10020, at + dt.timedelta(seconds=400), True, False),
                    (10030, None, True, True)]
+
+
+def test_snapshot_spread_over_files_gives_every_stop(spark, small_dir, scratch_dir):
+    table = f"{scratch_dir}/position_snapshots.parquet"
+    read_table(spark, small_dir, "position_snapshots").repartition(5, "lot_seq").write.parquet(table)
+    accepted = trading.reconcile_acks(spark, small_dir)
+    st.stream_stops(spark, st.snapshot_stream(spark, scratch_dir), accepted, f"{scratch_dir}/stops", f"{scratch_dir}/ckpt")
+    want = trading.stop_orders(spark, small_dir).select(*st.STOP_COLUMNS)
+    got = st.read_stops(spark, f"{scratch_dir}/stops")
+    assert rows_of(got.toPandas(), st.STOP_COLUMNS) == rows_of(want.toPandas(), st.STOP_COLUMNS)

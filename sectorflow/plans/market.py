@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from sectorflow.functions.exprs import round4, safe_ratio, ratio_change, forward_fill
 from sectorflow.operators import series
-from sectorflow.session import materialize, materialize_table
+from sectorflow.session import materialize
 from sectorflow.sources.appended import overwrite_snapshot, read_table_at
 from sectorflow.sources import vendor
 from sectorflow.sources.tables import PRICES, read_table
 
+BAR_TABLES = ("bar_feed", "instruments", "sector_etfs")
 BENCHMARK = "BMKIDX"
 OUTSIDE_KINDS = ("fx", "index", "commodity", "yield", "future")
 MODEL_KINDS = ("etf", *OUTSIDE_KINDS)
@@ -42,12 +43,18 @@ def vendor_ticker_map(spark: SparkSession, root: str) -> DataFrame:
     return vendor.vendor_ticker_map(instruments(spark, root))
 
 
+def stored_once(spark: SparkSession, root: str, name: str, build, *params) -> DataFrame:
+    """A shared result over the landed bars, computed again when new bars or instruments land."""
+    return materialize(spark, (root, name, *params), build,
+                       [f"{root.rstrip('/')}/{table}.parquet" for table in BAR_TABLES])
+
+
 def latest_fetch_bars(spark: SparkSession, root: str) -> DataFrame:
     """Typed daily bars per symbol, the most recently fetched version of each.
 
-    Materialised once per run: every later job starts from this table.
+    Stored until new bars land: every later job starts from this table.
     """
-    return materialize(spark, (root, "latest_fetch_bars"), lambda: vendor.latest_fetch_bars(
+    return stored_once(spark, root, "latest_fetch_bars", lambda: vendor.latest_fetch_bars(
         read_table(spark, root, "bar_feed"), vendor.vendor_ticker_map(instruments(spark, root))))
 
 
@@ -56,12 +63,20 @@ def bars_of(spark: SparkSession, root: str, symbols: DataFrame) -> DataFrame:
     return latest_fetch_bars(spark, root).join(symbols, "symbol", "left_semi")
 
 
+def series_bars(spark: SparkSession, root: str, *symbols: str) -> DataFrame:
+    """Uncleaned bars of a few named series, read from the feed with a filter on their tickers."""
+    tickers = vendor_ticker_map(spark, root).where(F.col("symbol").isin(*symbols) & F.col("ticker").isNotNull())
+    names = [row.ticker for row in tickers.select("ticker").distinct().collect()]  # one per named series
+    return vendor.latest_fetch_bars(
+        read_table(spark, root, "bar_feed").where(F.col("ticker").isin(names)), tickers)
+
+
 def clean_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned daily bars of every symbol, materialised once per run.
+    """Cleaned daily bars of every symbol, stored until new bars land.
 
     Cleaning is per symbol, so any subset of symbols is a semi join of this.
     """
-    return materialize(spark, (root, "clean_bars"),
+    return stored_once(spark, root, "clean_bars",
                        lambda: series.clean_bars(latest_fetch_bars(spark, root)))
 
 
@@ -72,13 +87,13 @@ def model_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_clean_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned bars of the model series only, materialised once per run.
+    """Cleaned bars of the model series only, stored until new bars land.
 
     Cleaning is per symbol, so restricting the bars first (a semi join to a
     small dimension, below every window) gives the same rows as cleaning the
     whole universe and then filtering, without cleaning every stock.
     """
-    return materialize(spark, (root, "model_clean_bars"), lambda: series.clean_bars(
+    return stored_once(spark, root, "model_clean_bars", lambda: series.clean_bars(
         bars_of(spark, root, model_symbols(spark, root))))
 
 
@@ -105,8 +120,7 @@ def sma_deviation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def benchmark_bars(spark: SparkSession, root: str) -> DataFrame:
-    bench = instruments(spark, root).where(F.col("symbol") == BENCHMARK).select("symbol")
-    return bars_of(spark, root, bench)
+    return series_bars(spark, root, BENCHMARK)
 
 
 def benchmark_series(spark: SparkSession, root: str) -> DataFrame:
@@ -148,9 +162,8 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 
 def night_session_realign(spark: SparkSession, root: str) -> DataFrame:
     """Night-session futures bars re-dated to the prior trading day."""
-    night = instruments(spark, root).where(F.col("symbol") == NIGHT_FUTURE).select("symbol")
     return series.realign_to_next_row(
-        bars_of(spark, root, night), ["open", "high", "low", "close", "volume"])
+        series_bars(spark, root, NIGHT_FUTURE), ["open", "high", "low", "close", "volume"])
 
 
 def normalize_bar_time(spark: SparkSession, root: str) -> DataFrame:
@@ -196,9 +209,8 @@ def price_cap_turnover(spark: SparkSession, root: str, start: dt.date = TURNOVER
     if out is not None:
         overwrite_snapshot(turnover_grid(spark, root, start, cap), out)
         return read_table_at(spark, out, TURNOVER_COLUMNS)
-    return materialize_table(
-        spark, (root, "price_cap_turnover", start, cap),
-        lambda: turnover_grid(spark, root, start, cap), "turnover").select(*TURNOVER_COLUMNS)
+    return stored_once(spark, root, "price_cap_turnover", lambda: turnover_grid(spark, root, start, cap),
+                       start, cap).select(*TURNOVER_COLUMNS)
 
 
 def turnover_grid(spark: SparkSession, root: str, start: dt.date = TURNOVER_START,

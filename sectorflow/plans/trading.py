@@ -387,8 +387,8 @@ def readiness_gate(spark: SparkSession, root: str) -> DataFrame:
     picks = read_table(spark, root, "pick_sheet").select("date").distinct()
     span = picks.agg(F.date_add(F.min("date"), 1).alias("lo"), F.date_add(F.max("date"), 1).alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    sources = (market.latest_fetch_bars(spark, root)
-               .where(F.col("symbol").isin(*GATE_SERIES)).select(F.col("symbol").alias("src"), "date")
+    sources = (market.series_bars(spark, root, *GATE_SERIES)
+               .select(F.col("symbol").alias("src"), "date")
                .unionByName(picks.select(F.lit("picks").alias("src"), "date")).distinct())
     events = sources.select("src", F.col("date").alias("t"), F.lit(None).cast("date").alias("day"))
     asks = days.select(F.lit(None).cast("string").alias("src"), F.col("day").alias("t"), "day")

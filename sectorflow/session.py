@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -60,45 +60,36 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/sectorflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_MATERIALIZED: dict[tuple, object] = {}
+_MATERIALIZED: dict[tuple, tuple] = {}
 
 
-def materialize(spark: SparkSession, key: tuple, build):
-    """Compute ``build()`` once per session and key, cutting its lineage.
-
-    The result is written with a reliable ``checkpoint`` under the shared
-    checkpoint folder, so later stages of a job (and other jobs of the same
-    run over the same tables) read it back instead of re-planning and
-    re-computing the same scan, merge and windows, and a lost executor
-    does not force a recomputation from the raw tables.
-    """
+def table_state(spark: SparkSession, path: str) -> tuple | None:
+    """Change time, size and number of files of a table; ``None`` if there is none."""
     sc = spark.sparkContext
-    full = (sc.applicationId, *key)
-    df = _MATERIALIZED.get(full)
-    if df is None:
-        root = checkpoint_root(spark)
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(f"{root}/sectorflow-rdd")
-        df = build().checkpoint(eager=True)
-        _MATERIALIZED[full] = df
-    return df
-
-
-def materialize_table(spark: SparkSession, key: tuple, build, name: str):
-    """Write ``build()`` once per session and key as a Parquet table and read it back.
-
-    The table goes to a new folder under the shared checkpoint root; later
-    readers in the same run read the stored table.
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    summary = fs.getContentSummary(p)
+    return fs.getFileStatus(p).getModificationTime(), summary.getLength(), summary.getFileCount()
+
+
+def materialize(spark: SparkSession, key: tuple, build, inputs: list[str]) -> DataFrame:
+    """The result of ``build()`` as a Parquet table, computed again only when ``inputs`` changed.
+
+    The table goes to a new folder under the shared checkpoint root.  Jobs over the same landed
+    tables read it with column pruning and filters, and a lost executor does not force a
+    recomputation from the raw tables.  ``inputs`` are the paths of the tables it derives from.
     """
-    sc = spark.sparkContext
-    full = (sc.applicationId, "table", *key)
-    df = _MATERIALIZED.get(full)
-    if df is None:
-        path = work_dir(spark, name)
-        build().write.mode("overwrite").parquet(path)
-        df = spark.read.parquet(path)
-        _MATERIALIZED[full] = df
-    return df
+    full = (spark.sparkContext.applicationId, *key)
+    state = tuple(table_state(spark, path) for path in inputs)
+    known = _MATERIALIZED.get(full)
+    if known is None or known[0] != state:
+        path = work_dir(spark, str(key[1]))
+        df = build()
+        df.write.parquet(path)
+        known = _MATERIALIZED[full] = state, spark.read.schema(df.schema).parquet(path)
+    return known[1]
 
 
 def forget_materialized() -> None:

@@ -2,13 +2,14 @@
 
 The stored layout has one row per release time and one column per
 (indicator, measure) pair, its header written as the text of a pair, for
-example ``('CPI (YoY)', 'actual')``.  Headers are decoded with a pattern;
-nothing read from a file is ever evaluated.
+example ``('CPI (YoY)', 'actual')``.  Headers are parsed as literals;
+nothing read from a file is ever run.
 """
 
 from __future__ import annotations
 
-import re
+import ast
+import csv
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,20 @@ from pyspark.sql import functions as F
 from sectorflow.operators.releases import MEASURES
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TUPLE_HEADER = re.compile(r"^\('(.*)', '(actual|forecast|previous)'\)$")
 
 
 def tuple_header(indicator: str, measure: str) -> str:
-    return f"('{indicator}', '{measure}')"
+    return repr((indicator, measure))
+
+
+def parse_header(name: str) -> tuple[str, str] | None:
+    """The (indicator, measure) pair that a header spells out; ``None`` for any other header."""
+    try:
+        pair = ast.literal_eval(name)
+    except (ValueError, SyntaxError):
+        return None
+    is_pair = isinstance(pair, tuple) and len(pair) == 2 and isinstance(pair[0], str) and pair[1] in MEASURES
+    return pair if is_pair else None
 
 
 def write_indicator_tables(matrix: DataFrame, folder: str) -> None:
@@ -34,32 +44,27 @@ def write_indicator_tables(matrix: DataFrame, folder: str) -> None:
            .withColumn("ts", F.date_format("ts", TS_FORMAT))
            .repartition("country"))
     (out.write.mode("overwrite").partitionBy("country")
-     .option("header", True).csv(folder))
+     .option("header", True).option("escape", '"').csv(folder))
 
 
 def read_indicator_table(spark: SparkSession, folder: str) -> DataFrame:
     """Long rows (country, indicator, ts, actual, forecast, previous) from stored files.
 
-    Every column whose header decodes as an (indicator, measure) pair is
-    unpivoted; a pair null in all three measures for a time is not a release
-    and is skipped.  Unrecognised headers other than the keys are ignored.
+    Countries have columns of their own, so each file's cells are named by its own header row,
+    which starts with ``ts``.  A pair null in all three measures for a time is not a release and
+    is skipped.  Headers that are neither keys nor pairs are ignored.
     """
-    wide = (spark.read.option("header", True).option("inferSchema", False)
-            .option("recursiveFileLookup", False).csv(folder))
-    pairs = []
-    for name in wide.columns:
-        m = TUPLE_HEADER.match(name)
-        if m:
-            pairs.append((name, m.group(1), m.group(2)))
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(ind).alias("indicator"), F.lit(meas).alias("measure"),
-                 F.col(f"`{name}`").cast("string").alias("value"))
-        for name, ind, meas in pairs]))
-    long = wide.select(F.col("country").cast("string").alias("country"),
-                       F.to_timestamp("ts", TS_FORMAT).alias("ts"), cells.alias("c"))
-    out = (long.groupBy("country", "c.indicator", "ts")
-           .pivot("c.measure", MEASURES).agg(F.first("c.value")))
-    keep = F.lit(False)
-    for m in MEASURES:
-        keep = keep | F.col(m).isNotNull()
-    return out.where(keep).select("country", "indicator", "ts", *MEASURES)
+    path = F.col("_metadata.file_path").alias("path")
+    headers = spark.read.text(folder).where(F.col("value").startswith("ts,")).select(path, F.col("value").alias("header"))
+    layouts = {row.header: [parse_header(name) for name in next(csv.reader([row.header]))]
+               for row in headers.select("header").distinct().collect()}  # one per set of columns
+    named = spark.createDataFrame(
+        [(header, i, *pair) for header, pairs in layouts.items() for i, pair in enumerate(pairs) if pair],
+        "header string, place int, indicator string, measure string")
+    width = max(map(len, layouts.values()), default=1)
+    raw = spark.read.schema(", ".join(f"c{i} string" for i in range(width))).option("escape", '"').csv(folder)
+    cells = raw.where("c0 <> 'ts'").select(
+        path, F.col("country").cast("string").alias("country"), F.to_timestamp("c0", TS_FORMAT).alias("ts"),
+        F.posexplode(F.array(*[f"c{i}" for i in range(width)])).alias("place", "value")).where("value is not null")
+    return (cells.join(headers, "path").join(named, ["header", "place"])
+            .groupBy("country", "indicator", "ts").pivot("measure", MEASURES).agg(F.first("value")))

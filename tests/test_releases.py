@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from sectorflow.operators import releases as rel
 from sectorflow.plans import releases, releases_sql
+from sectorflow.sources import indicators
 from tests.compare import assert_same, rows_of
 
 CASES = [
@@ -82,3 +84,22 @@ def test_indicator_table_round_trip(spark, small_dir):
     assert len(a) == len(b)
     # Empty strings and nulls both read back from CSV; compare the keys and the actual value.
     assert [x[:4] for x in a] == [x[:4] for x in b]
+
+
+def test_indicator_files_with_columns_of_their_own(spark, scratch_dir):
+    """Made-up files of two countries; one indicator has an apostrophe, one a comma."""
+    files = {"japan": "ts,\"('CPI', 'actual')\",\"('CPI', 'previous')\"\n2024-01-05 08:30:00,1.5,1.4\n",
+             "united states": "ts,\"(\"\"Moody's\"\", 'actual')\",\"('GDP, real', 'forecast')\",other\n"
+                              "2024-01-06 08:30:00,Aa1,2.1,9\n2024-01-07 08:30:00,,,9\n"}
+    for country, text in files.items():
+        os.makedirs(f"{scratch_dir}/country={country}")
+        with open(f"{scratch_dir}/country={country}/a.csv", "w") as out:
+            out.write(text)
+    got = indicators.read_indicator_table(spark, scratch_dir).drop("ts").collect()
+    assert sorted(map(tuple, got), key=lambda row: row[:2]) == [
+        ("japan", "CPI", "1.5", None, "1.4"), ("united states", "GDP, real", None, "2.1", None),
+        ("united states", "Moody's", "Aa1", None, None)]
+    folder = f"{scratch_dir}/again"
+    wide = spark.sql("select 'x' country, timestamp'2024-01-05 08:30:00' ts, '3' as `Moody's, \"A\"|actual`")
+    indicators.write_indicator_tables(wide, folder)
+    assert [tuple(r)[1] for r in indicators.read_indicator_table(spark, folder).collect()] == ["Moody's, \"A\""]

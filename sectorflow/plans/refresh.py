@@ -9,6 +9,8 @@ partitions and records what it applied.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,34 +63,50 @@ def refresh_bar_history(spark: SparkSession, feed: DataFrame, ticker_map: DataFr
     """Fold the not yet applied batches of ``feed`` into the history under ``base``.
 
     Layout under ``base``: ``store`` (history partitioned by symbol),
-    ``applied`` (ledger of applied batch ids), ``reports`` (ingest report of
-    each applied batch) and ``staging-*`` (one per refresh).  Rows whose
-    ticker maps to no instrument are not stored.
+    ``applied`` (the ingest report of each applied batch, which is also the
+    ledger), ``swapped`` (the refreshes whose rows are in the store) and
+    ``staging-*`` (one per refresh).  Rows whose ticker maps to no instrument
+    are reported but not stored.
+
+    A refresh counts from the moment its reports are written, in one commit
+    after its staged rows.  If the job is lost between that and the swap into
+    the store, the next refresh swaps first; if it is lost earlier, the
+    batches are folded again from the untouched store.
     """
     store, ledger = f"{base}/store", f"{base}/applied"
+    finish_refresh(spark, base)
     tickers = ticker_map.where(F.col("ticker").isNotNull()).select("ticker", "symbol")
     feed = feed.select(*FEED_COLUMNS)
     if history.path_exists(spark, ledger):
-        feed = feed.join(spark.read.parquet(ledger), "batch_id", "left_anti")
-    feed = feed.join(tickers, "ticker").drop("symbol").persist()
-    try:
-        if feed.isEmpty():
-            return
-        stored = history.read_store(spark, store)
-        if stored is not None:
-            touched = feed.select("ticker").distinct()
-            stored = stored.join(touched, "ticker", "left_semi")
-        merged = ingest.fold_batches(feed, stored).join(tickers, "ticker")
-        staging = work_dir(spark, "bar-staging")
-        history.replace_partitions(spark, merged, store, staging)
-        ingest.ingest_report(feed).write.mode("append").parquet(f"{base}/reports")
-        feed.select("batch_id").distinct().write.mode("append").parquet(ledger)
-    finally:
-        feed.unpersist()
+        feed = feed.join(spark.read.parquet(ledger).select("batch_id"), "batch_id", "left_anti")
+    if feed.isEmpty():
+        return
+    known = feed.join(tickers, "ticker").drop("symbol")
+    stored = history.read_store(spark, store)
+    if stored is not None:
+        stored = stored.join(known.select("ticker").distinct(), "ticker", "left_semi")
+    refresh = f"staging-{uuid.uuid4().hex[:12]}"
+    merged = ingest.fold_batches(known, stored).join(tickers, "ticker")
+    merged.select(*history.HISTORY_COLUMNS).write.parquet(f"{base}/{refresh}")
+    (ingest.ingest_report(feed).withColumn("refresh", F.lit(refresh))
+     .write.mode("append").parquet(ledger))
+    finish_refresh(spark, base)
+
+
+def finish_refresh(spark: SparkSession, base: str) -> None:
+    """Swap staged rows that are reported but not yet known to be in the store."""
+    if not history.path_exists(spark, f"{base}/applied"):
+        return
+    open_ = spark.read.parquet(f"{base}/applied").select("refresh").distinct()
+    if history.path_exists(spark, f"{base}/swapped"):
+        open_ = open_.join(spark.read.parquet(f"{base}/swapped"), "refresh", "left_anti")
+    for row in open_.collect():  # one at most, as every refresh starts by finishing the last
+        history.replace_partitions(spark, f"{base}/{row.refresh}", f"{base}/store")
+        spark.createDataFrame([row], "refresh string").write.mode("append").parquet(f"{base}/swapped")
 
 
 def read_bar_history(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(f"{base}/store").select(*OUT_COLUMNS)
+    return history.read_store(spark, f"{base}/store").select(*OUT_COLUMNS)
 
 
 def bar_history(spark: SparkSession, root: str) -> DataFrame:

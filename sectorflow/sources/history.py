@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from sectorflow.sources.tables import BAR_VALUES
 
 HISTORY_COLUMNS = ["symbol", "ticker", "date", *BAR_VALUES]
+# Symbols are folder names; without a type, all-digit ones would be read as numbers.
+STORE_SCHEMA = ("symbol string, ticker string, date date, open double, high double, low double, "
+                "close double, adj_close double, volume bigint")
 
 # Header of a legacy per-symbol bar file, in column order.
 CSV_HEADER = ["Date", "Open", "High", "Low", "Close", "Adj Close", "Volume"]
@@ -37,13 +40,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     if not path_exists(spark, store):
         return None
-    return spark.read.parquet(store).select(*HISTORY_COLUMNS)
+    return spark.read.schema(STORE_SCHEMA).parquet(store)
 
 
-def replace_partitions(spark: SparkSession, merged: DataFrame, store: str, staging: str) -> None:
-    """Write ``merged`` (complete history of the touched symbols) into ``store``."""
-    merged.select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition("symbol")
+def replace_partitions(spark: SparkSession, staging: str, store: str) -> None:
+    """Put the rows at ``staging``, the complete history of some symbols, into ``store``.
+
+    Doing it again gives the same store.
+    """
+    (spark.read.schema(STORE_SCHEMA).parquet(staging).repartition("symbol")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("symbol").parquet(store))
 

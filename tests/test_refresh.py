@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.operators import ingest
 from sectorflow.plans import market, refresh, refresh_sql
+from sectorflow.sources import history
 from sectorflow.sources.tables import BAR_VALUES, read_table
 from tests.compare import assert_same, rows_of
 
@@ -187,3 +189,44 @@ def test_batches_spread_over_files_are_folded_whole(spark, small_dir, scratch_di
     refresh.stream_refresh(spark, landing, market.vendor_ticker_map(spark, small_dir), scratch_dir, f"{scratch_dir}/ckpt")
     want = rows_of(refresh.bar_history(spark, small_dir).toPandas(), COLS)
     assert rows_of(refresh.read_bar_history(spark, scratch_dir).toPandas(), COLS) == want
+
+
+def landed(spark, folder, rows):
+    """A made-up feed of (batch, day, ticker, close), with two instruments of all-digit symbols."""
+    spark.createDataFrame(
+        [(b, i, dt.datetime(2024, 1, 1 + b), t, dt.date(2024, 1, day), c, c, c, c, c, 10)
+         for i, (b, day, t, c) in enumerate(rows)],
+        "batch_id long, seq long, fetched_at timestamp_ntz, ticker string, date date, open double, high double, "
+        "low double, close double, adj_close double, volume long").write.mode("append").parquet(f"{folder}/bar_feed.parquet")
+    if not os.path.exists(f"{folder}/instruments.parquet"):
+        spark.createDataFrame([("1301", "stock", "1301", 1), ("1302", "stock", "1302", 2)],
+                              "symbol string, kind string, code string, ordinal int").write.parquet(f"{folder}/instruments.parquet")
+
+
+def test_new_bars_are_seen_in_the_same_session(spark, scratch_dir):
+    landed(spark, scratch_dir, [(1, 2, "1301.T", 5.0)])
+    assert market.latest_fetch_bars(spark, scratch_dir).count() == 1
+    landed(spark, scratch_dir, [(2, 3, "1301.T", 6.0)])
+    assert sorted(r.close for r in market.latest_fetch_bars(spark, scratch_dir).collect()) == [5.0, 6.0]
+
+
+def test_refresh_lost_before_the_swap_is_finished_by_the_next(spark, scratch_dir, monkeypatch):
+    landed(spark, scratch_dir, [(1, 2, "1301.T", 5.0), (1, 3, "1301.T", 6.0), (2, 4, "1301.T", 7.0), (2, 4, "unknown", 1.0)])
+    tickers = market.vendor_ticker_map(spark, scratch_dir)
+    feed = spark.read.parquet(f"{scratch_dir}/bar_feed.parquet")
+    refresh.refresh_bar_history(spark, feed.where("batch_id = 1"), tickers, f"{scratch_dir}/lost")
+
+    def lost(*args):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(history, "replace_partitions", lost)
+        with pytest.raises(RuntimeError):
+            refresh.refresh_bar_history(spark, feed, tickers, f"{scratch_dir}/lost")
+    refresh.refresh_bar_history(spark, feed, tickers, f"{scratch_dir}/lost")
+    got = refresh.read_bar_history(spark, f"{scratch_dir}/lost")
+    want = refresh.bar_history(spark, scratch_dir)
+    assert got.schema["symbol"].dataType.simpleString() == "string"
+    assert sorted(got.collect()) == sorted(want.collect()) and want.count() > 0
+    reports = spark.read.parquet(f"{scratch_dir}/lost/applied").drop("refresh")
+    assert sorted(reports.collect()) == sorted(refresh.bar_ingest_report(spark, scratch_dir).collect())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sectorflow.functions.exprs import BUY, SELL, is_finite, safe_ratio
 from sectorflow.operators import models, series
 from sectorflow.plans import features, market, restrictions, trading
-from sectorflow.session import materialize, work_dir
+from sectorflow.session import work_dir
 from sectorflow.sources.appended import append_history, overwrite_snapshot
 from sectorflow.sources.tables import read_table
 
@@ -82,7 +82,7 @@ def sector_split(spark: SparkSession, root: str) -> DataFrame:
         rows = features.build_features(spark, root)
         complete = F.col("complete") & is_finite("target1")
         return models.split_train_score(rows, complete)
-    return materialize(spark, (root, "sector_split"), build)
+    return market.stored_once(spark, root, "sector_split", build)
 
 
 def sector_lasso_models(spark: SparkSession, root: str) -> DataFrame:
@@ -131,8 +131,11 @@ def select_extreme_sectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candidates_for(selected: DataFrame, spark: SparkSession, root: str,
-                   start: dt.date = market.TURNOVER_START) -> DataFrame:
-    """Member stocks of each selected sector: price-capped, with turnover, not restricted."""
+                   start: dt.date = market.TURNOVER_START, lapsing: bool = False) -> DataFrame:
+    """Member stocks of each selected sector: price-capped, with turnover, not restricted.
+
+    Restrictions count for ever, or with ``lapsing`` only while the newest page lists them.
+    """
     etfs = read_table(spark, root, "sector_etfs").select(F.col("etf").alias("target"), "sector_id")
     stocks = (read_table(spark, root, "instruments")
               .where((F.col("kind") == "stock") & F.col("sector_id").isNotNull())
@@ -142,7 +145,11 @@ def candidates_for(selected: DataFrame, spark: SparkSession, root: str,
     sessions = restrictions.pick_sessions(read_table(spark, root, "trading_calendar"),
                                           selected.select("date"))
     universe = read_table(spark, root, "instruments").where(F.col("kind") == "stock").select("symbol")
-    blocked = restrictions.restricted_for(restrictions.restriction_rows(spark, root), universe, sessions)
+    if lapsing:
+        blocked = restrictions.currently_restricted(
+            restrictions.restriction_extract(spark, root), read_table(spark, root, "restriction_pages"), sessions)
+    else:
+        blocked = restrictions.restricted_for(restrictions.restriction_rows(spark, root), universe, sessions)
     return (selected.join(etfs, "target")
             .join(members, "sector_id")
             .join(blocked, ["date", "symbol"], "left_anti")
@@ -253,7 +260,7 @@ PICK_COLUMNS = ["date", "pred", "etf", "rank", "slot", "symbol", "side"]
 
 
 def daily_forecast_picks(spark: SparkSession, root: str, out: str | None = None,
-                         start: dt.date = market.TURNOVER_START) -> DataFrame:
+                         start: dt.date = market.TURNOVER_START, metric: str = "vol_value") -> DataFrame:
     """Forecast job with the full feature set: 17 sector models, ranking and picks.
 
     Writes under ``out`` (or a new folder under the checkpoint root):
@@ -261,7 +268,8 @@ def daily_forecast_picks(spark: SparkSession, root: str, out: str | None = None,
     ``prediction_history`` (appended); ``picks`` (the pick list handed to
     trading, overwritten) and ``pick_history`` (appended with an empty
     realised return ``target1``); ``stop_ledger`` reset to empty with its
-    schema, ready for the trade day.  Turnover ranks stocks from ``start``.
+    schema, ready for the trade day.  Turnover ranks stocks from ``start``, by its level or by
+    another ``metric`` of the liquidity score.  Restrictions are those on the newest page.
     Returns the stored pick list, buys first.
     """
     base = out or work_dir(spark, "daily_forecast")
@@ -270,8 +278,8 @@ def daily_forecast_picks(spark: SparkSession, root: str, out: str | None = None,
     preds = spark.read.parquet(f"{base}/predictions")
     append_history(preds, f"{base}/prediction_history")
     selected = select_extremes(rank_two_sided(preds))
-    top = top_constituents_of(candidates_for(selected, spark, root, start),
-                              market.liquidity_score(spark, root, start))
+    top = top_constituents_of(candidates_for(selected, spark, root, start, lapsing=True),
+                              market.liquidity_score(spark, root, start), metric=metric)
     overwrite_snapshot(pick_list(selected, top).coalesce(1), f"{base}/picks")
     picks = spark.read.parquet(f"{base}/picks").select(*PICK_COLUMNS)
     append_history(picks.withColumn("target1", F.lit(None).cast("double")),

@@ -109,3 +109,24 @@ def test_next_bar_is_the_first_one_after_the_pick(spark):
         [(day + dt.timedelta(days=i), "A", forecast.BUY) for i in (0, 1, 2, 4)], "date date, symbol string, side int")
     got = {r.date.day: (r.next_date and r.next_date.day, r.realized) for r in forecast.next_bar_returns(picks, bars, 0.5).collect()}
     assert got == {1: (2, 0.01), 2: (5, 0.04), 3: (5, 0.04), 5: (None, None)}
+
+
+def test_picks_with_ties_an_empty_slot_and_a_lapsed_restriction(spark):
+    """Worked by hand: B and C tie for slot 1, so slot 2 stays empty; D is restricted on the newest page."""
+    day = dt.date(2024, 1, 5)
+    pages = spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 4, 12)), (2, dt.datetime(2024, 1, 5, 12)), (3, dt.datetime(2024, 1, 5, 19))],
+        "page_id long, fetched_at timestamp_ntz")
+    listed = spark.createDataFrame(
+        [(1, "B", "2024/01/04"), (2, "D", "2024/01/09"), (2, "E", "2024/01/10"), (3, "C", "2024/01/05")],
+        "page_id long, code string, effective_date string")
+    sessions = spark.createDataFrame([(day, dt.date(2024, 1, 9))], "date date, session date")
+    blocked = restrictions.currently_restricted(listed, pages, sessions)
+    assert [tuple(r) for r in blocked.collect()] == [(day, "D")]
+    members = spark.createDataFrame([(day, "X1", 1, s, i) for i, s in enumerate("EDCBA")],
+                                    "date date, etf string, side int, symbol string, ordinal int")
+    traded = spark.createDataFrame([(dt.date(2024, 1, 4), s, v) for s, v in zip("ABCDE", (5.0, 9.0, 9.0, 20.0, 7.0))],
+                                   "date date, symbol string, vol_value double")
+    top = forecast.top_constituents_of(members.join(blocked, ["date", "symbol"], "left_anti"), traded, 3)
+    selected = spark.createDataFrame([(day, "X1", 0.5, 1, 1)], "date date, target string, pred double, rank int, side int")
+    assert [(r.slot, r.symbol) for r in forecast.pick_list(selected, top).collect()] == [(1, "C"), (3, "E")]

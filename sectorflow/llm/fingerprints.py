@@ -21,7 +21,8 @@ from sectorflow.llm.common import read_table
 WINDOW = 64
 #: Windows among which the rarest is picked, and how often it must be picked to be a feature.
 NEIGHBOURS, LEAST_PICKS = 64, 16
-#: Entropy, in bits per byte, of ordinary text in such windows; windows under LOW_ENTROPY say nothing.
+#: Entropy, in bits per byte, of ordinary text in such windows; windows under LOW_ENTROPY say nothing
+#: of a text that has others.
 TYPICAL_ENTROPY, LOW_ENTROPY = 4.05, 1.5
 FILTER_BITS, FILTER_FEATURES, HASHES = 1024, 64, 5
 
@@ -45,10 +46,10 @@ def window_entropy(data: np.ndarray) -> np.ndarray:
     return np.log2(WINDOW) - np.cumsum(np.concatenate([[first], steps])) / (WINDOW * (1 << 20))
 
 
-def feature_positions(data: np.ndarray, usable: np.ndarray) -> np.ndarray:
+def feature_positions(data: np.ndarray, usable: np.ndarray, low_entropy: float) -> np.ndarray:
     """Start of each feature window, in order; only windows marked ``usable`` can be one."""
     entropy = window_entropy(data)
-    usable = usable[:len(entropy)] & (entropy >= LOW_ENTROPY)
+    usable = usable[:len(entropy)] & (entropy >= low_entropy)
     commonness = 1_000_000 - np.round(np.abs(entropy - TYPICAL_ENTROPY) * 1000).astype(np.int64)
     low = np.where(usable, (commonness << 32) + np.arange(len(entropy)), _UNUSED)
     reach = 1
@@ -59,10 +60,11 @@ def feature_positions(data: np.ndarray, usable: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.bincount(picked, minlength=1) >= LEAST_PICKS)
 
 
-def digests(texts: list[bytes]) -> list[np.ndarray]:
-    """Chain of Bloom filters (rows of bytes) for each text; an empty text has none.
+def digests(texts: list[bytes], low_entropy: float = LOW_ENTROPY) -> list[np.ndarray]:
+    """Chain of Bloom filters (rows of bytes) for each text; only an empty text has none.
 
     The texts are laid out behind each other, with gaps wide enough that none touches another.
+    A text whose windows all lie under ``low_entropy`` takes its features from these.
     """
     gap = 2 * WINDOW + NEIGHBOURS
     sizes = np.array([len(t) for t in texts], np.int64)
@@ -76,7 +78,7 @@ def digests(texts: list[bytes]) -> list[np.ndarray]:
     for at in range(0, len(data), _BLOCK):
         low, high = max(0, at - gap), min(len(data), at + _BLOCK + gap)
         if high - low >= gap:
-            places = feature_positions(data[low:high], usable[low:high]) + low
+            places = feature_positions(data[low:high], usable[low:high], low_entropy) + low
             found.append(places[(places >= at) & (places < at + _BLOCK)])
     # A text shorter than a window is its own only feature, padded by the gap behind it.
     places = np.sort(np.concatenate([*found, starts[(sizes > 0) & (sizes < WINDOW)]])).astype(np.int64)
@@ -95,6 +97,10 @@ def digests(texts: list[bytes]) -> list[np.ndarray]:
         for k in range(HASHES):
             chain[link, (hashes[a:b] >> np.uint64(12 * k)).astype(np.int64) % FILTER_BITS] = True
         out.append(np.packbits(chain, axis=1))
+    bare = [i for i, text in enumerate(texts) if text and not len(out[i])]
+    if bare:
+        for i, digest in zip(bare, digests([texts[i] for i in bare], 0)):
+            out[i] = digest
     return out
 
 

@@ -36,6 +36,14 @@ def test_a_digest_depends_on_its_text_alone(monkeypatch):
     assert len(alone[6]) == 0 and fp.likeness(alone[6], alone[6]) == 1 and fp.likeness(alone[6], alone[3]) == 0
 
 
+def test_monotonous_texts_differ_from_each_other_and_from_empty_ones():
+    texts = [b"", b"-" * 64, b"=" * 500, b"ab" * 300, b" " * 1_200_000]
+    found = fp.digests(texts)
+    assert [len(d) for d in found] == [0, 1, 1, 1, 1]
+    for i, a in enumerate(found):
+        assert fp.likeness(a, a) == 1 and all(fp.likeness(a, b) < 0.2 for b in found[:i])
+
+
 def test_every_document_meets_its_next_one(spark):
     rng = random.Random(6)
     texts = {i * 3 - 20: prose(rng, rng.choice([40, 200, 900])) for i in range(300)}

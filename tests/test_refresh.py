@@ -230,3 +230,21 @@ def test_refresh_lost_before_the_swap_is_finished_by_the_next(spark, scratch_dir
     assert sorted(got.collect()) == sorted(want.collect()) and want.count() > 0
     reports = spark.read.parquet(f"{scratch_dir}/lost/applied").drop("refresh")
     assert sorted(reports.collect()) == sorted(refresh.bar_ingest_report(spark, scratch_dir).collect())
+
+
+def test_deletions_are_replayed_part_by_part():
+    read = []
+
+    def parts():
+        for ticker, batch in [("AAA.T", 1), ("AAA.T", 2), ("AAA.T", 3), ("BBB.T", 1), ("BBB.T", 2)]:
+            read.append((ticker, batch))
+            yield pd.DataFrame({"ticker": [ticker], "b_ts": [pd.Timestamp(2024, 1, batch)], "b_id": [batch],
+                                "dates": [[dt.date(2024, 1, batch), dt.date(2024, 1, batch + 1)]],
+                                "is_store": [False]})
+
+    found = ingest._deletions(parts())
+    first = next(found)
+    assert read[-1] == ("BBB.T", 1)
+    rows = [tuple(r) for part in (first, *found) for r in part[["ticker", "date", "d_id"]].to_numpy()]
+    assert rows == [("AAA.T", dt.date(2024, 1, 2), 2), ("AAA.T", dt.date(2024, 1, 3), 3),
+                    ("BBB.T", dt.date(2024, 1, 2), 2)]

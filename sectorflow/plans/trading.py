@@ -225,10 +225,13 @@ def first_snapshot_lots(lots: DataFrame) -> DataFrame:
 
 
 def last_snapshot_lots(lots: DataFrame) -> DataFrame:
-    """Lots of the latest snapshot of each date."""
-    w = Window.partitionBy("date")
-    return (lots.withColumn("_last", F.max("snapshot_ts").over(w))
-            .where(F.col("snapshot_ts") == F.col("_last")).drop("_last"))
+    """Lots of the latest snapshot of each date.
+
+    The latest times are one row per date, so the lots of a single date stay spread over tasks.
+    """
+    last = lots.groupBy(F.col("date").alias("_date")).agg(F.max("snapshot_ts").alias("_last"))
+    return lots.join(F.broadcast(last), F.col("date").eqNullSafe(F.col("_date"))
+                     & (F.col("snapshot_ts") == F.col("_last")), "left_semi")
 
 
 def number_lots(lots: DataFrame, single: int, multi: int) -> DataFrame:

@@ -76,3 +76,11 @@ def test_lot_numbering(spark):
                                              "stop_flag", "margin_type")
     got = sorted((r.order_id, r.stop_price, r.venue) for r in trading.stops_for(entries, lots).collect())
     assert got == [(123411, 995.0, "4"), (123412, 995.0, "1")]
+
+
+def test_last_snapshot_is_found_without_gathering_a_date(spark):
+    rows = [("d1", 1, "A"), ("d1", 2, "A"), ("d1", 2, "B"), ("d2", 1, "C"), ("d2", None, "D"), (None, 3, "E")]
+    lots = spark.createDataFrame(rows, "date string, snapshot_ts int, symbol string")
+    last = trading.last_snapshot_lots(lots)
+    assert sorted(r.symbol for r in last.collect()) == ["A", "B", "C", "E"]
+    assert "Window" not in last._jdf.queryExecution().executedPlan().toString()

@@ -21,6 +21,7 @@ from sectorflow.llm.language import softmax
 BUCKETS = 1 << 17
 LENGTHS = (2, 3, 4)
 DIMENSIONS = 8
+EMPTY = 0
 #: Labelled documents on which the vectors are learned.
 TRAIN_ROWS = 6_000
 FOLDS, HELD_FOLD = 4, 2
@@ -28,8 +29,13 @@ GOOD_FROM = 0.7
 
 
 def subwords(text: str) -> np.ndarray:
-    """Buckets of all words and character n-grams; capitals and signs count, as they mark junk."""
+    """Buckets of all words and character n-grams; capitals and signs count, as they mark junk.
+
+    A text without any, such as an empty one, has a bucket of its own.
+    """
     codes = ngrams.code_points(text)
+    if len(codes) < min(LENGTHS) and not text.strip():
+        return np.array([EMPTY])
     return np.concatenate([ngrams.words(codes, BUCKETS), ngrams.char_ngrams(codes, LENGTHS, BUCKETS)])
 
 
@@ -80,21 +86,19 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, train_rows: int
     rows, marks = [], []
     for at, n, label in zip(table["at"], table["n"], table["label"]):
         counts = np.frombuffer(n, "<u4").astype(np.float32)
-        if len(counts):
-            rows.append((np.frombuffer(at, "<u4").astype(np.int64), counts / counts.sum()))
-            marks.append(int(label > 0))
+        rows.append((np.frombuffer(at, "<u4").astype(np.int64), counts / counts.sum()))
+        marks.append(int(label > 0))
     return fit_embeddings(rows, np.array(marks, int))
 
 
 def mean_score(margins: np.ndarray, text: str) -> float:
-    at = subwords(text)
-    return float(1 / (1 + np.exp(-margins[at].mean(dtype=float)))) if len(at) else 0.0
+    return float(1 / (1 + np.exp(-margins[subwords(text)].mean(dtype=float))))
 
 
 def score_quality(documents: DataFrame, bucket_scores: np.ndarray) -> DataFrame:
     """(doc_id, score, predicted) for every row; score is the probability of good quality.
 
-    Null and empty texts have no subwords and get score 0: nothing in them is worth keeping.
+    Null and empty texts are scored as the labelled empty texts were marked.
     Repeated rows stay repeated; other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast((bucket_scores[:, 1] - bucket_scores[:, 0]).astype(np.float32))

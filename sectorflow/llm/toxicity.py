@@ -40,6 +40,8 @@ NEAR_WORDS = 5
 
 #: Labelled documents from which insulting words are learned.
 LEXICON_ROWS = 20_000
+#: Labelled documents on which the trees and the calibration are fitted.
+TRAIN_ROWS = 40_000
 FOLDS, HELD_FOLD = 3, 1
 TOXIC_FROM = 0.7
 
@@ -115,24 +117,26 @@ class ToxicityModel:
         self.learned, self.trees, self.calibration, self.share = learned, trees, calibration, share
 
     def add_score(self, docs: DataFrame, name: str = "score") -> DataFrame:
-        """``docs`` with the probability that a row's whole text is toxic; null counts as empty."""
+        """``docs`` with the probability that a row's whole text is toxic; null counts as empty.
+
+        Repeated rows stay repeated.  All columns are kept, except one that is called ``name`` already.
+        """
         if self.trees is None:
             return docs.withColumn(name, F.lit(self.share))
-        scored = self.trees.transform(docs.withColumn("_features", array_to_vector(feature_column(self.learned))))
-        scored = scored.withColumn("_raw", vector_to_array("_probability")[1])
-        return (self.calibration.transform(scored).withColumn(name, F.least(F.lit(1.0), F.greatest(F.lit(0.0), "_score")))
-                .drop("_features", "_margin", "_probability", "_class", "_raw", "_score"))
+        rows = docs.select(F.struct(*(c for c in docs.columns if c != name)).alias("row"), array_to_vector(feature_column(self.learned)).alias("_features"))
+        scored = self.trees.transform(rows).withColumn("_raw", vector_to_array("_probability")[1])
+        return self.calibration.transform(scored).select("row.*", F.least(F.lit(1.0), F.greatest(F.lit(0.0), "_score")).alias(name))
 
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, folds: int = FOLDS,
                          held_fold: int = HELD_FOLD) -> ToxicityModel:
-    """Learn from labels.toxic outside the held-out fold.
+    """Learn from labels.toxic outside the held-out fold, on about TRAIN_ROWS documents.
 
     Rows without doc_id, text or label teach nothing.  Without both toxic and clean rows, every
     text gets the share of toxic ones (0 without labels) as its score.
     """
     learned = learn_insults(labelled_texts(documents, labels, "toxic", LEXICON_ROWS, folds, held_fold))
-    known = labelled_texts(documents, labels, "toxic", 1 << 62, folds, held_fold)
+    known = labelled_texts(documents, labels, "toxic", TRAIN_ROWS, folds, held_fold)
     rows = stored(known.select("doc_id", F.col("label").cast("double").alias("label"),
                                feature_column(learned).alias("features")), "toxic-features")
     rows = rows.select("doc_id", "label", array_to_vector("features").alias("_features"))

@@ -70,6 +70,10 @@ def test_quality_of_held_out_texts(spark, odd_documents):
     assert accuracy(quality.score_quality(documents, model), quality.FOLDS, quality.HELD_FOLD) > 0.95
     odd = quality.score_quality(odd_documents, model).collect()
     assert len(odd) == 7 and all(0 <= r.score <= 1 for r in odd)
+    empty = spark.createDataFrame([(i, "") for i in range(1000, 1040)], "doc_id long, text string")
+    marks = spark.createDataFrame([(i, 1, 0) for i in range(1000, 1040)], labels.schema)
+    taught = quality.train_quality_model(documents.union(empty), labels.union(marks))
+    assert min(r.score for r in quality.score_quality(empty, taught).collect()) > 0.7
     untaught = quality.train_quality_model(documents, labels.limit(0))
     assert quality.score_quality(documents, untaught).count() == 400
 
@@ -80,6 +84,8 @@ def test_toxicity_of_held_out_texts(spark, odd_documents):
     assert accuracy(model.add_score(documents), toxicity.FOLDS, toxicity.HELD_FOLD) > 0.9
     odd = model.add_score(odd_documents, "toxic").collect()
     assert len(odd) == 7 and all(0 <= r.toxic <= 1 for r in odd)
+    clashing = documents.selectExpr("*", "doc_id as _raw", "text as _score", "1 as row")
+    assert model.add_score(clashing).columns == [*clashing.columns, "score"]
     kept = toxicity.drop_toxic(documents, labels)
     assert kept.columns == documents.columns and 180 <= kept.count() <= 230
     assert toxicity.drop_toxic(documents, labels.limit(0)).count() == 400

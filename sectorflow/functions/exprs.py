@@ -7,7 +7,7 @@ that a zero denominator yields the value pandas would give instead of an error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 INF = float("inf")
@@ -69,6 +69,21 @@ def forward_fill(c: str | Column, w: WindowSpec) -> Column:
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
+def numbered(rows: DataFrame, bucket: Column, *order: str, name: str) -> DataFrame:
+    """``rows`` numbered from 0 in the given order, without one task seeing all of them.
+
+    ``bucket`` must rise with the order.  Rows are numbered within their bucket, after the rows of
+    all earlier buckets, which are counted first: one row per bucket.
+    """
+    rows = rows.withColumn("_bucket", bucket)
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("_bucket").agg(F.count("*").alias("_n")).select(
+        "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    return (rows.join(F.broadcast(before), "_bucket")
+            .withColumn(name, F.col("_before") + within - 1).drop("_bucket", "_before"))
+
+
 def snap_to_tick(c: str | Column) -> Column:
     """Exchange tick grid used for stop and close prices.
 

@@ -200,6 +200,27 @@ def _coordinate_descent(gram: np.ndarray, c: np.ndarray, alpha: float,
     return w, it
 
 
+def standardized_gram(second: np.ndarray, mean: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Correlations of features from their second moments and means, their scales, and which are constant.
+
+    The difference of large sums leaves rounding noise where a feature is constant, which shows
+    against the features' ``size``.
+    """
+    cov = second - np.outer(mean, mean)
+    var = np.clip(np.diag(cov), 0.0, None)
+    flat = var <= 1e-12 * size ** 2
+    cov[flat, :] = cov[:, flat] = 0.0
+    sd = np.where(flat, 0.0, np.sqrt(var))
+    scale = np.where(sd == 0, 1.0, sd)
+    return cov / np.outer(scale, scale), scale, flat
+
+
+def lasso_weights(gram: np.ndarray, c: np.ndarray, alpha: float, start: np.ndarray) -> np.ndarray:
+    """The minimiser of ``w'Gw / 2 - c'w + alpha |w|_1``, from a nearby ``start``."""
+    exact = _active_set(gram, c, alpha, start)
+    return exact if exact is not None else _coordinate_descent(gram, c, alpha)[0]
+
+
 def _solve(alpha: float):
     def solve(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         names = list(pdf["names"].iloc[0])
@@ -210,15 +231,8 @@ def _solve(alpha: float):
         sy = float(pdf["sy"].sum())
         sxy = np.sum(np.vstack(pdf["sxy"].to_numpy()), axis=0)
         mean = sx / n
-        cov = sxx / n - np.outer(mean, mean)
-        var = np.clip(np.diag(cov), 0.0, None)
-        # The difference of large sums leaves rounding noise where a feature is constant.
-        flat = var <= 1e-12 * mean ** 2
-        cov[flat, :] = cov[:, flat] = 0.0
-        sd = np.where(flat, 0.0, np.sqrt(var))
-        scale = np.where(sd == 0, 1.0, sd)
+        gram, scale, flat = standardized_gram(sxx / n, mean, mean)
         my = sy / n
-        gram = cov / np.outer(scale, scale)
         c = np.where(flat, 0.0, sxy / n - mean * my) / scale
         w, it = _coordinate_descent(gram, c, alpha)
         return pd.DataFrame([{

@@ -131,10 +131,10 @@ def select_extreme_sectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def candidates_for(selected: DataFrame, spark: SparkSession, root: str,
-                   start: dt.date = market.TURNOVER_START, lapsing: bool = False) -> DataFrame:
+                   start: dt.date = market.TURNOVER_START) -> DataFrame:
     """Member stocks of each selected sector: price-capped, with turnover, not restricted.
 
-    Restrictions count for ever, or with ``lapsing`` only while the newest page lists them.
+    A restriction counts while the newest page lists it.
     """
     etfs = read_table(spark, root, "sector_etfs").select(F.col("etf").alias("target"), "sector_id")
     stocks = (read_table(spark, root, "instruments")
@@ -142,14 +142,7 @@ def candidates_for(selected: DataFrame, spark: SparkSession, root: str,
               .select("symbol", "sector_id", "ordinal"))
     traded = market.price_cap_turnover(spark, root, start).select("symbol").distinct()
     members = stocks.join(traded, "symbol", "left_semi")
-    sessions = restrictions.pick_sessions(read_table(spark, root, "trading_calendar"),
-                                          selected.select("date"))
-    universe = read_table(spark, root, "instruments").where(F.col("kind") == "stock").select("symbol")
-    if lapsing:
-        blocked = restrictions.currently_restricted(
-            restrictions.restriction_extract(spark, root), read_table(spark, root, "restriction_pages"), sessions)
-    else:
-        blocked = restrictions.restricted_for(restrictions.restriction_rows(spark, root), universe, sessions)
+    blocked = restrictions.restricted_on(spark, root, selected.select("date"))
     return (selected.join(etfs, "target")
             .join(members, "sector_id")
             .join(blocked, ["date", "symbol"], "left_anti")
@@ -278,7 +271,7 @@ def daily_forecast_picks(spark: SparkSession, root: str, out: str | None = None,
     preds = spark.read.parquet(f"{base}/predictions")
     append_history(preds, f"{base}/prediction_history")
     selected = select_extremes(rank_two_sided(preds))
-    top = top_constituents_of(candidates_for(selected, spark, root, start, lapsing=True),
+    top = top_constituents_of(candidates_for(selected, spark, root, start),
                               market.liquidity_score(spark, root, start), metric=metric)
     overwrite_snapshot(pick_list(selected, top).coalesce(1), f"{base}/picks")
     picks = spark.read.parquet(f"{base}/picks").select(*PICK_COLUMNS)

@@ -101,18 +101,20 @@ SELECT date, target, pred, CAST(CASE WHEN rank_buy <= 3 THEN 3 ELSE 1 END AS INT
 FROM ({RANK_SECTORS_SQL}) WHERE rank_buy <= 3 OR rank_sell <= 3
 """
 
-RESTRICTION_LIST_SQL = r"""
-SELECT DISTINCT cells[1] AS symbol, CAST(strptime(cells[3], '%Y/%m/%d') AS DATE) AS effective_date
+PAGE_RESTRICTIONS_SQL = r"""
+SELECT DISTINCT page_id, cells[1] AS symbol, CAST(strptime(cells[3], '%Y/%m/%d') AS DATE) AS effective_date
 FROM (
-  SELECT regexp_extract_all(r, '(?s)<td[^>]*>(.*?)</td>', 1) AS cells
+  SELECT page_id, regexp_extract_all(r, '(?s)<td[^>]*>(.*?)</td>', 1) AS cells
   FROM (
-    SELECT unnest(regexp_extract_all(
+    SELECT page_id, unnest(regexp_extract_all(
              regexp_extract(html, '(?s)<table border="1" cellspacing="0" cellpadding="3" width="100%">(.*?)</table>', 1),
              '(?s)<tr[^>]*>(.*?)</tr>', 1)) AS r
     FROM restriction_pages))
 WHERE regexp_full_match(cells[1], '[0-9]+') AND try_strptime(cells[3], '%Y/%m/%d') IS NOT NULL
 """
 
+RESTRICTION_LIST_SQL = f"SELECT DISTINCT symbol, effective_date FROM ({PAGE_RESTRICTIONS_SQL})"
+
 NEXT_SESSION_SQL = """
 SELECT f.fetched_at, min(c.session_date) AS next_session
 FROM (SELECT DISTINCT fetched_at FROM bar_feed) f
@@ -137,8 +139,11 @@ WHERE r.symbol IN (SELECT symbol FROM instruments WHERE kind = 'stock')
 SECTOR_CANDIDATES_SQL = f"""
 WITH sel AS ({SELECT_EXTREME_SECTORS_SQL}),
 ses AS ({_PICK_SESSION_SQL.format(dates='sel')}),
-blocked AS (SELECT DISTINCT s.date, r.symbol FROM ses s
-            JOIN ({RESTRICTION_LIST_SQL}) r ON r.effective_date <= s.session)
+pages AS (SELECT * FROM restriction_pages WHERE contains(html, '<table border="1" cellspacing="0" cellpadding="3" width="100%">')),
+newest AS (SELECT s.date, s.session, max_by(p.page_id, (p.fetched_at, p.page_id)) AS page_id
+           FROM ses s JOIN pages p ON p.fetched_at <= CAST(s.date AS TIMESTAMP) + INTERVAL 18 HOUR GROUP BY ALL),
+blocked AS (SELECT DISTINCT n.date, r.symbol FROM newest n
+            JOIN ({PAGE_RESTRICTIONS_SQL}) r ON r.page_id = n.page_id AND r.effective_date <= n.session)
 SELECT sel.date, sel.target AS etf, sel.side, i.symbol, i.ordinal
 FROM sel JOIN sector_etfs e ON e.etf = sel.target
 JOIN instruments i ON i.kind = 'stock' AND i.sector_id = e.sector_id

@@ -237,7 +237,14 @@ def turnover_grid(spark: SparkSession, root: str, start: dt.date = TURNOVER_STAR
 
 def liquidity_score(spark: SparkSession, root: str, start: dt.date = TURNOVER_START) -> DataFrame:
     """Turnover level, its one-row change and its deviation from a 20-row mean."""
-    t = price_cap_turnover(spark, root, start)
+    return liquidity_metrics(price_cap_turnover(spark, root, start))
+
+
+LIQUIDITY_METRICS = ["vol_value", "vol_value_ror", "vol_value_diffma20"]
+
+
+def liquidity_metrics(t: DataFrame) -> DataFrame:
+    """The liquidity metrics of (date, symbol, turnover) rows, each from that date and earlier ones."""
     w = series.by_symbol()
     frame = w.rowsBetween(-19, 0)
     f = forward_fill("turnover", w)

@@ -9,6 +9,7 @@ partitions and records what it applied.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,6 +117,45 @@ def bar_history(spark: SparkSession, root: str) -> DataFrame:
     return read_bar_history(spark, base)
 
 
+TRAILING_SESSIONS = 6
+HISTORY_YEARS = 6
+
+
+def fetch_plan(instruments: DataFrame, history_days: DataFrame, calendar: DataFrame, as_of: dt.date) -> DataFrame:
+    """What the next vendor fetch must ask for, per instrument (symbol, ticker, listed_on).
+
+    ``history_days`` are the stored (symbol, date) pairs and ``calendar`` the session dates.  Holes are
+    counted as sessions in a symbol's span less those that have a bar, so no missing row is built.
+    The calendar rides along as one array, which every symbol reads.
+    """
+    sessions = calendar.agg(F.sort_array(F.collect_set("session_date")).alias("sessions"))
+    past = F.filter("sessions", lambda s: s <= F.lit(as_of))
+    sessions = sessions.withColumn("window", F.coalesce(F.get(past, F.greatest(F.size(past) - TRAILING_SESSIONS, F.lit(0))), F.lit(as_of)))
+    bars = history_days.join(instruments.select("symbol", "listed_on"), "symbol").join(
+        F.broadcast(calendar.select(F.col("session_date").alias("date"), F.lit(True).alias("open"))), "date", "left")
+    stored = bars.groupBy("symbol").agg(
+        F.max("date").alias("last_date"), F.count_if(F.col("open") & (F.col("date") >= F.col("listed_on"))).alias("present"))
+    plan = instruments.join(stored, "symbol", "left").join(F.broadcast(sessions), how="cross")
+    span = F.size(F.filter("sessions", lambda s: s.between(F.col("listed_on"), F.col("last_date"))))
+    last = F.col("last_date")
+    return plan.select(
+        "symbol", "ticker",
+        F.when(last.isNull(), F.lit("new")).when(last >= F.col("window"), F.lit("trailing")).otherwise(F.lit("catch_up")).alias("mode"),
+        F.when(last.isNull(), F.add_months(F.lit(as_of), -12 * HISTORY_YEARS)).when(last >= F.col("window"), F.col("window")).otherwise(last).alias("start_date"),
+        "last_date", F.when(last.isNull(), F.lit(0)).otherwise(span - F.col("present")).cast("bigint").alias("missing"))
+
+
+def refresh_plan(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """A trailing window, a catch-up or full history for every instrument that the vendor delivers.
+
+    ``as_of`` defaults to the day of the newest landed fetch.
+    """
+    as_of = as_of or _feed(spark, root).agg(F.to_date(F.max("fetched_at"))).first()[0]
+    tickers = market.vendor_ticker_map(spark, root).where("ticker is not null").select("symbol", "ticker")
+    instruments = tickers.join(market.instruments(spark, root).select("symbol", "listed_on"), "symbol")
+    return fetch_plan(instruments, bar_history(spark, root).select("symbol", "date"), read_table(spark, root, "trading_calendar"), as_of)
+
+
 def bar_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """The bar history written as one legacy CSV per symbol and read back."""
     folder = f"{work_dir(spark, 'bar_csv')}/bars"

@@ -100,3 +100,18 @@ def read_indicator_table(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{work_dir(spark, 'indicator_tables')}/tables"
     indicators.write_indicator_tables(indicator_matrix(spark, root), folder)
     return indicators.read_indicator_table(spark, folder)
+
+
+INDICATOR_SCHEMA = "country string, indicator string, ts timestamp_ntz, actual string, forecast string, previous string"
+
+
+def indicator_store_import(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring the existing per-country indicator files into one long history, stored by country.
+
+    The history is written under ``out`` (or a new folder under the checkpoint root), where countries
+    without a file keep theirs.
+    """
+    path = out or work_dir(spark, "indicator_store")
+    (stored_indicators(read_table(spark, root, "store_files")).hint("rebalance", "country").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("country").parquet(path))
+    return spark.read.schema(INDICATOR_SCHEMA).parquet(path)

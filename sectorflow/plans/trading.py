@@ -61,6 +61,12 @@ def broker_acks(spark: SparkSession, root: str) -> DataFrame:
     return broker.acks(read_table(spark, root, "order_acks"))
 
 
+def trade_days(spark: SparkSession, root: str) -> DataFrame:
+    """The dates on which something was picked, acknowledged or held: those that the order jobs cover."""
+    dates = [read_table(spark, root, name).select("date") for name in ("pick_sheet", "order_acks", "position_snapshots")]
+    return dates[0].union(dates[1]).union(dates[2]).distinct()
+
+
 def snap_to_tick(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct market price of the open lots and its tick-grid price."""
     prices = (broker_positions(spark, root).select(F.col("market_price").alias("price"))
@@ -160,10 +166,10 @@ def entry_orders(spark: SparkSession, root: str, out: str | None = None) -> Data
     Returns the stored entry rows.
     """
     base = out or work_dir(spark, "entry_orders")
-    stored = write_per_date(entry_orders_of(spark, root), f"{base}/orders").select(*ENTRY_COLUMNS)
-    reconciled = reconcile(stored, broker_acks(spark, root))
-    reconciled = write_per_date(reconciled, f"{base}/reconciled")
-    write_per_date(summarize_orders(reconciled), f"{base}/summary")
+    days = trade_days(spark, root)
+    stored = write_per_date(entry_orders_of(spark, root), f"{base}/orders", days).select(*ENTRY_COLUMNS)
+    reconciled = write_per_date(reconcile(stored, broker_acks(spark, root)), f"{base}/reconciled", days)
+    write_per_date(summarize_orders(reconciled), f"{base}/summary", days)
     return stored
 
 
@@ -302,10 +308,11 @@ def stop_orders(spark: SparkSession, root: str, out: str | None = None) -> DataF
     Returns the stored stop ledger.
     """
     base = out or work_dir(spark, "stop_orders")
-    stops = write_per_date(stop_rows(spark, root), f"{base}/stops").select(*STOP_COLUMNS)
-    write_per_date(protected_entries(reconcile_acks(spark, root), stops), f"{base}/orders")
+    days = trade_days(spark, root)
+    stops = write_per_date(stop_rows(spark, root), f"{base}/stops", days).select(*STOP_COLUMNS)
+    write_per_date(protected_entries(reconcile_acks(spark, root), stops), f"{base}/orders", days)
     write_per_date(stops.where(F.col("unmatched")).select("date", "order_id", "symbol"),
-                   f"{base}/unmatched")
+                   f"{base}/unmatched", days)
     return stops
 
 
@@ -323,7 +330,8 @@ def cancel_orders(spark: SparkSession, root: str, out: str | None = None) -> Dat
     the checkpoint root) and returned as stored.
     """
     path = out or work_dir(spark, "cancel_orders")
-    return write_per_date(cancels_for(stop_rows(spark, root), broker_positions(spark, root)), path).select(*CANCEL_COLUMNS)
+    cancels = cancels_for(stop_rows(spark, root), broker_positions(spark, root))
+    return write_per_date(cancels, path, trade_days(spark, root)).select(*CANCEL_COLUMNS)
 
 
 def closes_for(lots: DataFrame, entries: DataFrame, markup: float = CLOSE_MARKUP) -> DataFrame:
@@ -375,6 +383,36 @@ def large_mover_counts(spark: SparkSession, root: str) -> DataFrame:
     return movers(broker_positions(spark, root))
 
 
+def review(entries: DataFrame, lots: DataFrame) -> DataFrame:
+    """Accepted ``entries`` against the ``lots`` held at the day's end, one row per (date, symbol, side).
+
+    Rows found on one side only stay: nothing held is unfilled, nothing ordered unexpected.
+    """
+    key = ["date", "symbol", "side"]
+    ordered = entries.groupBy(*key).agg(F.sum("quantity").alias("ordered"))
+    side = F.when(F.col("direction") == LONG, F.lit(BUY)).when(F.col("direction") == SHORT, F.lit(SELL)).cast("int")
+    lots = lots.distinct().withColumn("side", side).where("side is not null and quantity is not null")
+    q, entry, gain = F.col("quantity"), F.col("entry_price"), F.col("market_price") - F.col("entry_price")
+    held = lots.groupBy(*key).agg(
+        F.sum("quantity").alias("held"),
+        F.try_divide(F.sum(q * entry), F.sum(F.when(entry.isNotNull(), q))).alias("entry_price"),
+        F.sum(q * F.when(F.col("side") == BUY, gain).otherwise(-gain)).alias("profit"))
+    both = ordered.join(held, key, "full")
+    status = (F.when(F.coalesce("ordered", F.lit(0)) == 0, F.lit("unexpected"))
+              .when(F.coalesce("held", F.lit(0)) == 0, F.lit("unfilled"))
+              .when(F.col("held") < F.col("ordered"), F.lit("partial"))
+              .when(F.col("held") == F.col("ordered"), F.lit("filled")).otherwise(F.lit("excess")))
+    return both.select(*key, F.coalesce("ordered", F.lit(0)).alias("ordered"), F.coalesce("held", F.lit(0)).alias("held"),
+                       status.alias("status"), "entry_price", "profit")
+
+
+def execution_review(spark: SparkSession, root: str) -> DataFrame:
+    """End-of-day job: what was ordered and accepted against what the broker holds, with its profit."""
+    accepted = broker_acks(spark, root).where(F.col("status") == ACCEPTED)
+    entries = entry_orders_of(spark, root).join(accepted, ["date", "order_id"], "left_semi")
+    return review(entries, last_snapshot_lots(broker_positions(spark, root)))
+
+
 # ------------------------------------------------------------ readiness
 
 GATE_SERIES = ("BMKIDX", "WIDX", "EUIDX")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from sectorflow.session import work_dir
 from sectorflow.sources.history import path_exists
 
 
@@ -54,18 +55,29 @@ def overwrite_snapshot(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").parquet(path)
 
 
-def write_per_date(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ("date",)) -> DataFrame:
-    """Write one table per date: the dates in ``rows`` are replaced, other dates are kept.
+def write_per_date(rows: DataFrame, path: str, dates: DataFrame) -> DataFrame:
+    """Write one table per date: ``dates``, those this run covers, are replaced, others are kept.
 
+    A covered date without rows ends up empty, so a re-run leaves no rows of an earlier one behind.
     Returns the whole table read back, which is empty if no date ever had a row.
 
-    Dynamic partition overwrite replaces only the partitions the job writes,
-    so re-running a day rewrites that day and nothing else.
+    Dynamic partition overwrite replaces only the partitions the job writes, so re-running a day
+    rewrites that day and nothing else.  It cannot empty a date: when one has to be, the rows to keep
+    are staged and the whole table is replaced.
     """
-    (rows.hint("rebalance", *partition_by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, mode = rows.sparkSession, "dynamic"
+    if path_exists(spark, path):
+        known = spark.read.schema(rows.schema).parquet(path)
+        filled = rows.select("date").distinct()
+        emptied = known.join(dates, "date", "left_semi").join(filled, "date", "left_anti")
+        if not emptied.isEmpty():
+            staged = work_dir(spark, "kept-dates")
+            kept = known.join(dates.select("date").union(filled).distinct(), "date", "left_anti")
+            kept.unionByName(rows).write.parquet(staged)
+            rows, mode = spark.read.schema(rows.schema).parquet(staged), "static"
+    (rows.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy("date").parquet(path))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def read_table_at(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import ast
 import csv
+import io
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,26 @@ def parse_header(name: str) -> tuple[str, str] | None:
     return pair if is_pair else None
 
 
+def stored_indicators(files: DataFrame) -> DataFrame:
+    """Long rows (country, indicator, ts, actual, forecast, previous) of files (path, text) named ``economic/COUNTRY.csv``.
+
+    Each file names its own columns.  Cells stay text; an empty one is null, and a time without any
+    cell of an indicator gives no row.
+    """
+    def cells(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for country, text in zip(part["country"], part["text"]):
+                head, *lines = csv.reader(io.StringIO(text)) if text else [[]]
+                pairs = [parse_header(name) for name in head]
+                yield pd.DataFrame([(country, pair[0], pair[1], line[0], cell) for line in lines for pair, cell in zip(pairs, line) if pair and cell],
+                                   columns=["country", "indicator", "measure", "ts", "value"], dtype=object)
+
+    named = files.select(F.regexp_extract("path", r"^economic/(.+)\.csv$", 1).alias("country"), "text").where("country <> ''")
+    long = named.mapInPandas(cells, "country string, indicator string, measure string, ts string, value string")
+    return long.groupBy("country", "indicator", F.col("ts").try_cast("timestamp_ntz").alias("ts")).agg(
+        *(F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in MEASURES))
+
+
 def write_indicator_tables(matrix: DataFrame, folder: str) -> None:
     """Write a matrix of ``<indicator>|<measure>`` columns as per-country CSVs.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from sectorflow.operators.models import fit_lasso
 from sectorflow.plans import features, forecast, forecast_sql, restrictions
@@ -119,7 +120,7 @@ def test_picks_with_ties_an_empty_slot_and_a_lapsed_restriction(spark):
         "page_id long, fetched_at timestamp_ntz")
     listed = spark.createDataFrame(
         [(1, "B", "2024/01/04"), (2, "D", "2024/01/09"), (2, "E", "2024/01/10"), (3, "C", "2024/01/05")],
-        "page_id long, code string, effective_date string")
+        "page_id long, symbol string, effective_date string").withColumn("effective_date", F.to_date("effective_date", "yyyy/MM/dd"))
     sessions = spark.createDataFrame([(day, dt.date(2024, 1, 9))], "date date, session date")
     blocked = restrictions.currently_restricted(listed, pages, sessions)
     assert [tuple(r) for r in blocked.collect()] == [(day, "D")]

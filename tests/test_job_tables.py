@@ -128,5 +128,20 @@ def test_forecast_job_writes_its_tables(spark, tiny_dir, scratch_dir):
 
 def test_table_per_date_without_rows_reads_back_empty(spark, scratch_dir):
     rows = spark.createDataFrame([], "date date, order_id long")
-    table = write_per_date(rows, os.path.join(scratch_dir, "orders"))
+    table = write_per_date(rows, os.path.join(scratch_dir, "orders"), rows)
     assert table.select("date", "order_id").collect() == []
+
+
+def test_a_day_run_again_without_rows_is_emptied(spark, scratch_dir):
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3)]
+    path = os.path.join(scratch_dir, "orders")
+
+    def run(orders, covered):
+        rows = spark.createDataFrame(orders, "date date, order_id long")
+        table = write_per_date(rows, path, spark.createDataFrame([(d,) for d in covered], "date date"))
+        return sorted((r.date.day, r.order_id) for r in table.collect())
+
+    assert run([(d, i) for i, d in enumerate(days)], days) == [(1, 0), (2, 1), (3, 2)]
+    assert run([(days[2], 9)], days[1:]) == [(1, 0), (3, 9)]
+    assert run([(days[1], 5)], days[1:2]) == [(1, 0), (2, 5), (3, 9)]
+    assert run([], days) == []

@@ -15,7 +15,7 @@ from sectorflow.functions.exprs import round4, safe_ratio, ratio_change, forward
 from sectorflow.operators import series
 from sectorflow.session import materialize
 from sectorflow.sources.appended import overwrite_snapshot, read_table_at
-from sectorflow.sources import vendor
+from sectorflow.sources import universe, vendor
 from sectorflow.sources.tables import PRICES, read_table
 
 BAR_TABLES = ("bar_feed", "instruments", "sector_etfs")
@@ -107,6 +107,11 @@ def clean_bars_of_kind(spark: SparkSession, root: str, *kinds: str) -> DataFrame
     return clean_bars_of(spark, root, symbols_of_kind(spark, root, *kinds))
 
 
+def read_universe(spark: SparkSession, root: str) -> DataFrame:
+    """The lists of the hand-kept universe file, each in file order."""
+    return universe.split_universe(read_table(spark, root, "universe_file"))
+
+
 # ---------------------------------------------------------------- series
 
 def pct_change_returns(spark: SparkSession, root: str) -> DataFrame:

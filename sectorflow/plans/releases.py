@@ -112,6 +112,6 @@ def indicator_store_import(spark: SparkSession, root: str, out: str | None = Non
     without a file keep theirs.
     """
     path = out or work_dir(spark, "indicator_store")
-    (stored_indicators(read_table(spark, root, "store_files")).hint("rebalance", "country").write.mode("overwrite")
+    (indicators.stored_indicators(read_table(spark, root, "store_files")).hint("rebalance", "country").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("country").parquet(path))
     return spark.read.schema(INDICATOR_SCHEMA).parquet(path)

@@ -451,16 +451,17 @@ def readiness_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unfilled(accepted: DataFrame, lots: DataFrame, warn_s: int = 330, expire_s: int = 430) -> DataFrame:
-    """Accepted entries without a position ``warn_s`` seconds after placement."""
-    fills = lots.groupBy("date", "symbol").agg(F.min("snapshot_ts").alias("filled_at"))
+    """Accepted entries without a position ``warn_s`` seconds after placement.
+
+    Positions that appear after ``expire_s`` seconds do not count, as the order was given up by then.
+    """
     placed = F.to_timestamp(F.concat(F.col("date").cast("string"), F.lit(" " + ENTRY_TIME)))
+    in_time = lots.where(F.col("snapshot_ts") <= placed + F.make_interval(secs=F.lit(expire_s)))
+    fills = in_time.groupBy("date", "symbol").agg(F.min("snapshot_ts").alias("filled_at"))
     o = accepted.where(F.col("stop_flag") == 0).join(fills, ["date", "symbol"], "left")
-    def late(secs: int):
-        return F.col("filled_at").isNull() | (
-            F.col("filled_at") > placed + F.make_interval(secs=F.lit(secs)))
-    return o.select("date", "order_id", "symbol", "filled_at",
-                    late(warn_s).alias("warned"), late(expire_s).alias("expired")
-                    ).where(F.col("warned")).distinct()
+    warned = F.col("filled_at").isNull() | (F.col("filled_at") > placed + F.make_interval(secs=F.lit(warn_s)))
+    return o.select("date", "order_id", "symbol", "filled_at", warned.alias("warned"),
+                    F.col("filled_at").isNull().alias("expired")).where(F.col("warned")).distinct()
 
 
 def unfilled_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -196,11 +196,12 @@ FROM l
 
 UNFILLED_ORDERS_SQL = f"""
 WITH r AS (SELECT DISTINCT date, order_id, symbol FROM ({RECONCILE_ACKS_SQL}) WHERE stop_flag = 0),
-f AS (SELECT date, symbol, min(snapshot_ts) AS filled_at FROM ({BROKER_POSITIONS_SQL}) GROUP BY date, symbol),
+f AS (SELECT date, symbol, min(snapshot_ts) AS filled_at FROM ({BROKER_POSITIONS_SQL})
+      WHERE snapshot_ts <= CAST(date AS TIMESTAMP) + INTERVAL '08:59:30' + INTERVAL 430 SECOND GROUP BY date, symbol),
 o AS (SELECT r.*, f.filled_at, CAST(r.date AS TIMESTAMP) + INTERVAL '08:59:30' AS placed
       FROM r LEFT JOIN f USING (date, symbol))
 SELECT date, order_id, symbol, filled_at,
        filled_at IS NULL OR filled_at > placed + INTERVAL 330 SECOND AS warned,
-       filled_at IS NULL OR filled_at > placed + INTERVAL 430 SECOND AS expired
+       filled_at IS NULL AS expired
 FROM o WHERE filled_at IS NULL OR filled_at > placed + INTERVAL 330 SECOND
 """

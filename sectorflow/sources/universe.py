@@ -1,71 +1,51 @@
-"""The ragged universe file: unrelated lists side by side, padded with empty cells.
+"""The hand-kept universe file: unrelated lists side by side, padded with empty cells.
 
-Three column blocks share the file's rows: the instruments, the sector ETFs
-and the release watchlist.  Each block is read by dropping its padding rows,
-and its position in the file becomes its universe order (``ordinal``).  The
-watchlist ends at its first empty row.  Codes may have been written as
-floats by the padding (``1301.0``) and are cast back to integers.
+The file lies in a table with one row per line.  Every list becomes rows of one long table, in file
+order: stocks and sector ETFs with their sector, outside series by kind, and the release names to
+watch by country.  Codes may have been written as floats by the padding (``1301.0``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INSTRUMENT_BLOCK = ["symbol", "code", "kind", "sector_id", "name", "lot_size", "listed_on"]
-ETF_BLOCK = {"etf": "etf", "etf_sector_id": "sector_id", "sector_name": "sector_name"}
-WATCHLIST_BLOCK = {"wl_country": "country", "wl_prefix": "prefix"}
-HEADER = INSTRUMENT_BLOCK + list(ETF_BLOCK) + list(WATCHLIST_BLOCK)
+from sectorflow.functions.exprs import numbered
 
+# Name column and, where there is one, sector column of each list.
+LISTS = {"stock": ("code", "sector"), "etf": ("etf", "etf_sector"), "fx": ("fx", None), "index": ("index", None), "commodity": ("commodity", None)}
+WATCH_PREFIX = "watch_"
+# Lines that are numbered together; a bucket's rows pass through one task.
+BUCKET_LINES = 100_000
 
-def _int(c: str) -> F.Column:
-    return F.expr(f"try_cast(try_cast({c} AS DOUBLE) AS BIGINT)")
 
+def _whole(c: Column) -> Column:
+    """``1301.0`` as ``1301``; other text without outer blanks."""
+    return F.regexp_replace(F.trim(c), r"^(\d+)\.0+$", "$1")
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """All cells as strings with their file position ``_pos``.
 
-    Read as one multi-line record stream per file, so each file is one
-    partition and the increasing id follows the file's row order.  The
-    universe is a dimension table: thousands of rows, not a fact table.
-    """
-    raw = (spark.read.option("header", True).option("multiLine", True)
-           .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).option("nullValue", "")
-           .csv(path))
-    return raw.withColumn("_pos", F.monotonically_increasing_id())
-
-
-def _ordered(block: DataFrame) -> DataFrame:
-    return block.withColumn(
-        "ordinal", (F.row_number().over(Window.orderBy("_pos")) - 1).cast("bigint")).drop("_pos")
-
-
-def split_universe(raw: DataFrame) -> dict[str, DataFrame]:
-    """The instrument, sector-ETF and watchlist tables of a ragged universe file."""
-    instruments = _ordered(raw.where(F.col("symbol").isNotNull()).select(
-        "_pos", "symbol", _int("code").alias("code"), "kind",
-        _int("sector_id").cast("int").alias("sector_id"), "name",
-        _int("lot_size").alias("lot_size"), F.to_date("listed_on").alias("listed_on")))
-    etfs = _ordered(raw.where(F.col("etf").isNotNull()).select(
-        "_pos", "etf", _int("etf_sector_id").cast("int").alias("sector_id"), "sector_name"))
-    gap = (F.col("wl_prefix").isNull() | F.col("wl_country").isNull()).cast("int")
-    after_gap = F.max(gap).over(Window.orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0))
-    watchlist = _ordered(raw.withColumn("_after_gap", after_gap)
-                         .where(F.col("_after_gap") == 0)
-                         .select("_pos", F.col("wl_country").alias("country"),
-                                 F.col("wl_prefix").alias("prefix")))
-    return {"instruments": instruments, "sector_etfs": etfs, "watchlist": watchlist}
+def split_universe(lines: DataFrame) -> DataFrame:
+    """(list, country, name, sector_id, ordinal) of every entry of the file's ``lines``.
 
-
-def universe_long(tables: dict[str, DataFrame]) -> DataFrame:
-    """The three tables stacked with a ``table`` column, for one result frame."""
-    out = None
-    for name, df in tables.items():
-        part = df.select(F.lit(name).alias("table"), "*")
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
-
-
-def read_universe(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    return split_universe(read_raw(spark, path))
+    ``list`` is a kind of instrument or ``watch``; ``ordinal`` counts from 0 within a list, by country
+    for release names.  Empty cells are padding, except that a watch list ends at its first one:
+    entries below it are leftovers.
+    """
+    watched = [c for c in lines.columns if c.startswith(WATCH_PREFIX)]
+    none = F.lit(None).cast("string")
+    entries = [F.struct(F.lit(name).alias("list"), none.alias("country"), F.col(f"`{c}`").alias("name"), (F.col(s) if s else none).alias("sector"))
+               for name, (c, s) in LISTS.items()]
+    entries += [F.struct(F.lit("watch").alias("list"), F.lit(c.removeprefix(WATCH_PREFIX).replace("_", " ")).alias("country"),
+                         F.col(c).alias("name"), none.alias("sector")) for c in watched]
+    cells = lines.select("row_no", F.explode(F.array(*entries)).alias("e")).select("row_no", "e.*")
+    empty = F.coalesce(F.trim("name") == "", F.lit(True))
+    gaps = cells.where((F.col("list") == "watch") & empty).groupBy("country").agg(F.min("row_no").alias("gap"))
+    kept = cells.where(~empty).join(F.broadcast(gaps), "country", "left").where("gap is null or row_no < gap")
+    # Lists follow one another in one numbering; each one's first number is taken off again.
+    group = F.concat_ws("/", "list", "country")
+    bucket = F.struct(group, F.floor(F.col("row_no") / BUCKET_LINES))
+    placed = numbered(kept, bucket, "row_no", name="place")
+    first = placed.groupBy(group.alias("group")).agg(F.min("place").alias("first"))
+    return placed.join(F.broadcast(first), group == F.col("group")).select(
+        "list", "country", F.when(F.col("list") == "watch", F.col("name")).otherwise(_whole(F.col("name"))).alias("name"),
+        _whole(F.col("sector")).try_cast("int").alias("sector_id"), (F.col("place") - F.col("first")).alias("ordinal"))

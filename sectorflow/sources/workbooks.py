@@ -1,9 +1,9 @@
 """Landed zipped spreadsheet workbooks read as bar rows.
 
-Each landed file is a ZIP holding one Office Open XML workbook.  The files
-are read with Spark's ``binaryFile`` source and parsed on the executors
-(standard-library ``zipfile`` and ``xml.etree``), one file per row, so any
-number of workbooks is read in parallel.  Only the named sheet is decoded;
+Each landed file is a ZIP holding one Office Open XML workbook.  A table holds
+their contents, one file per row, and they are parsed on the executors
+(standard-library ``zipfile`` and ``xml.etree``), so any number of workbooks is
+read in parallel.  Only the named sheet is decoded;
 its header row is mapped to bar columns and each later row becomes a bar.
 """
 
@@ -17,15 +17,16 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 # Night-session futures workbook: sheet name and its headers for date and OHLCV.
 NIGHT_SHEET = "ナイト場足"
 NIGHT_HEADERS = {"日付": "date", "始値": "open", "高値": "high", "安値": "low",
                  "終値": "close", "出来高": "volume"}
 
-BAR_SCHEMA = ("file string, date date, open double, high double, low double, close double, "
-              "volume bigint")
+COLUMNS = ["file_name", "date", "open", "high", "low", "close", "volume", "error"]
+BAR_SCHEMA = ("file_name string, date date, open double, high double, low double, close double, "
+              "volume bigint, error string")
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -140,23 +141,27 @@ def bars_from_workbook(name: str, content: bytes, sheet: str, headers: dict[str,
             out["volume"].append(None if vol is None else int(vol))
     pdf = pd.DataFrame(out)
     pdf["volume"] = pdf["volume"].astype("Int64")
-    pdf.insert(0, "file", name)
+    pdf.insert(0, "file_name", name)
     return pdf
 
 
-def read_workbooks(spark: SparkSession, path: str, sheet: str = NIGHT_SHEET,
-                   headers: dict[str, str] | None = None, glob: str = "*.zip") -> DataFrame:
-    """Bars from every zipped workbook under ``path`` (one ``.xlsx`` inside each ZIP)."""
+def read_workbooks(files: DataFrame, sheet: str = NIGHT_SHEET, headers: dict[str, str] | None = None) -> DataFrame:
+    """Bars of the named sheet of every zipped workbook in ``files`` (file_name, content).
+
+    A file that cannot be read gives one row with its ``error`` and no date, and stops no other.
+    """
     mapping = headers or NIGHT_HEADERS
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", True).load(path).select("path", "content"))
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for p, blob in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(blob)) as outer:
-                    inner = [n for n in outer.namelist() if n.lower().endswith(".xlsx")]
-                    for n in inner:
-                        yield bars_from_workbook(p.rsplit("/", 1)[-1], outer.read(n), sheet, mapping)
-
-    return files.mapInPandas(parse, BAR_SCHEMA)
+            for name, blob in zip(pdf["file_name"], pdf["content"]):
+                try:
+                    with zipfile.ZipFile(io.BytesIO(blob)) as outer:
+                        books = [outer.read(n) for n in outer.namelist() if n.lower().endswith(".xlsx")]
+                    bars = [bars_from_workbook(name, book, sheet, mapping) for book in books]
+                except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, ValueError, TypeError) as problem:
+                    bars = [pd.DataFrame({"file_name": [name], "error": [repr(problem)]})]
+                for table in bars:
+                    yield table.reindex(columns=COLUMNS).astype({"file_name": object, "error": object})
+
+    return files.select("file_name", "content").mapInPandas(parse, BAR_SCHEMA)

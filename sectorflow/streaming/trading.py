@@ -3,7 +3,7 @@
 The broker's open-lot snapshots are read as a file stream.  Per-key state
 lives in the checkpointed state store, so a restarted query resumes where it
 stopped: a (date, symbol) whose stops were emitted is never emitted again,
-and an order that has been reported leaves state.
+and an order that was filled or given up leaves state.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from sectorflow.plans import trading
 from sectorflow.session import work_dir
 from sectorflow.sources import broker
-from sectorflow.sources.history import is_directory
+from sectorflow.sources.history import is_directory, path_exists
 
 SNAPSHOT_TABLE = "position_snapshots"
 STOP_COLUMNS = ["date", "order_id", "symbol", "lot_seq", "side", "trigger", "stop_price"]
@@ -27,8 +27,6 @@ LOT_SCHEMA = ("date date, snapshot_ts timestamp_ntz, lot_seq bigint, symbol stri
               "market_price double, change_pct double")
 WARN_SECONDS = 330
 EXPIRE_SECONDS = 430
-# Orders are watched until the end of their session day.
-DAY_US = 24 * 3600 * 1_000_000
 
 
 def snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -100,92 +98,80 @@ def stream_stop_orders(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ unfilled orders
 
-EVENT_SCHEMA = "date date, order_id bigint, symbol string, kind string, event_ts timestamp"
-UNFILLED_SCHEMA = ("date date, order_id bigint, symbol string, filled_us bigint, "
-                   "warned boolean, expired boolean")
-ORDER_STATE = "placed_us bigint, filled_us bigint"
-
-
-def order_events(accepted: DataFrame) -> DataFrame:
-    """Placement (08:59:30) and end-of-day events of accepted entry orders."""
-    placed = F.to_timestamp(F.concat(F.col("date").cast("string"),
-                                     F.lit(" " + trading.ENTRY_TIME)))
-    day_end = F.to_timestamp(F.date_add("date", 1).cast("string"))
-    o = accepted.where(F.col("stop_flag") == 0).select("date", "order_id", "symbol").distinct()
-    return (o.select("*", F.lit("order").alias("kind"), placed.alias("event_ts"))
-            .unionByName(o.select("*", F.lit("close").alias("kind"), day_end.alias("event_ts"))))
-
-
-def _watch_order(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState
-                 ) -> Iterator[pd.DataFrame]:
-    """Track one order's placement and first fill; report it when its day ends."""
-    date, order_id = key
-    placed, filled = (state.get if state.exists else (None, None))
-    closed = state.hasTimedOut
-    symbol = None
-    if not closed:
+FILL_SCHEMA = "date date, order_id bigint, filled_us bigint"
+
+
+def _moment(seconds: int = 0) -> F.Column:
+    """``seconds`` after the placement of a date's entry orders."""
+    return F.to_timestamp(F.concat(F.col("date").cast("string"), F.lit(f" {trading.ENTRY_TIME}"))) + F.make_interval(secs=F.lit(seconds))
+
+
+def _watch_order(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Wait for one order's first fill; give up when event time passes its limit.
+
+    A fill ends the watch, and so does giving up: either way the order leaves state.  A fill that
+    only arrives after that is reported all the same, and corrects the record.
+    """
+    filled, limit = None, None
+    if not state.hasTimedOut:
         for pdf in pdfs:
-            if pdf.empty:
-                continue
-            symbol = pdf["symbol"].iloc[0]
-            us = pdf["event_us"]
-            orders = us[pdf["kind"] == "order"]
-            fills = us[pdf["kind"] == "fill"]
-            if len(orders):
-                placed = int(orders.min())
-            if len(fills):
-                f = int(fills.min())
-                filled = f if filled is None else min(filled, f)
-            if (pdf["kind"] == "close").any():
-                closed = True
-    if placed is None:
-        state.update((None, filled))
-        return
-    if not closed:
-        state.update((placed, filled))
-        state.setTimeoutTimestamp(placed // 1000 + DAY_US // 1000)
-        return
-    state.remove()
-    warned = filled is None or filled > placed + WARN_SECONDS * 1_000_000
-    expired = filled is None or filled > placed + EXPIRE_SECONDS * 1_000_000
-    if warned:
-        yield pd.DataFrame({"date": [date], "order_id": [order_id], "symbol": [symbol],
-                            "filled_us": pd.array([filled], dtype="Int64"),
-                            "warned": [warned], "expired": [expired]})
+            times = pdf["filled_us"].dropna()
+            filled = min([int(times.min())] + [filled] * (filled is not None)) if len(times) else filled
+            limits = pdf["limit_ms"].dropna()
+            limit = int(limits.iloc[0]) if len(limits) else limit
+        if filled is None:
+            if state.exists or limit is None:  # waiting already, or only the clock so far
+                return
+            if limit > state.getCurrentWatermarkMs():
+                state.update((True,))
+                state.setTimeoutTimestamp(limit)
+                return
+    if state.exists:
+        state.remove()
+    yield pd.DataFrame({"date": [key[0]], "order_id": [key[1]], "filled_us": pd.array([filled], dtype="Int64")})
+
+
+def add_orders(accepted: DataFrame, ledger: str) -> DataFrame:
+    """Append the accepted orders (date, order_id, symbol) that the ledger lacks, and return the ledger."""
+    spark = accepted.sparkSession
+    orders = accepted.where(F.col("stop_flag") == 0).groupBy("date", "order_id").agg(F.min("symbol").alias("symbol"))
+    if path_exists(spark, ledger):
+        orders = orders.join(spark.read.parquet(ledger), ["date", "order_id"], "left_anti")
+    orders.write.mode("append").parquet(ledger)
+    return spark.read.parquet(ledger)
 
 
 def stream_unfilled(spark: SparkSession, lots: DataFrame, accepted: DataFrame, ledger: str,
                     sink: str, checkpoint: str) -> None:
-    """Report accepted orders without a fill 330 s after placement, expiring at 430 s.
+    """Watch accepted orders until their first fill, or until 430 s after placement.
 
-    The order ledger (placement and end-of-day events) is written to
-    ``ledger`` and streamed alongside the fills; fills find their order by a
-    stream-static join on (date, symbol).  State is keyed by (date, order_id)
-    and leaves the store when the order is reported; the event-time timeout
-    closes an order whose end-of-day event never arrives.
+    Orders enter through the appended ``ledger``, so a restart adds only new ones.  Snapshots later
+    than an order's limit cannot fill it any more: they are the clock.  Only they carry the event
+    time of the watermark, so a fill is never dropped for landing late, in whatever file or order.
     """
-    order_events(accepted).write.mode("overwrite").parquet(ledger)
-    orders = spark.readStream.schema(EVENT_SCHEMA).parquet(ledger)
-    keys = accepted.where(F.col("stop_flag") == 0).select("date", "symbol", "order_id").distinct()
-    fills = lots.join(keys, ["date", "symbol"]).select(
-        "date", "order_id", "symbol", F.lit("fill").alias("kind"),
-        F.col("snapshot_ts").cast("timestamp").alias("event_ts"))
-    events = (orders.unionByName(fills)
-              .withColumn("event_us", F.unix_micros("event_ts"))
-              .withWatermark("event_ts", "1 day"))
+    orders = add_orders(accepted, ledger)
+    none = F.lit(None).cast("timestamp")
+    placed = spark.readStream.schema(orders.schema).parquet(ledger).select(
+        "date", "order_id", F.unix_millis(_moment(EXPIRE_SECONDS)).alias("limit_ms"), none.alias("filled"), none.alias("clock"))
+    seen, in_time = F.col("snapshot_ts").cast("timestamp"), F.col("snapshot_ts").cast("timestamp") <= _moment(EXPIRE_SECONDS)
+    fills = lots.join(orders, ["date", "symbol"]).select(
+        "date", "order_id", F.lit(None).cast("bigint").alias("limit_ms"), F.when(in_time, seen).alias("filled"), F.when(~in_time, seen).alias("clock"))
+    events = placed.unionByName(fills).withColumn("filled_us", F.unix_micros("filled")).drop("filled").withWatermark("clock", "0 seconds")
     report = events.groupBy("date", "order_id").applyInPandasWithState(
-        _watch_order, UNFILLED_SCHEMA, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        _watch_order, FILL_SCHEMA, "open boolean", "append", GroupStateTimeout.EventTimeTimeout)
     query = (report.writeStream.format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def read_unfilled(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(
-        "date", "order_id", "symbol",
-        F.timestamp_micros("filled_us").cast("timestamp_ntz").alias("filled_at"),
-        "warned", "expired")
+def read_unfilled(spark: SparkSession, ledger: str, sink: str) -> DataFrame:
+    """The orders of the ledger without a fill 330 s after placement, by the fills reported so far."""
+    fills = spark.read.schema(FILL_SCHEMA).parquet(sink).groupBy("date", "order_id").agg(F.min("filled_us").alias("us"))
+    filled = F.timestamp_micros("us")
+    late = F.col("us").isNull() | (filled > _moment(WARN_SECONDS))
+    return spark.read.parquet(ledger).join(fills, ["date", "order_id"], "left").where(late).select(
+        "date", "order_id", "symbol", filled.cast("timestamp_ntz").alias("filled_at"), F.lit(True).alias("warned"), F.col("us").isNull().alias("expired"))
 
 
 def stream_unfilled_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -193,4 +179,4 @@ def stream_unfilled_orders(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream_unfilled_orders")
     stream_unfilled(spark, snapshot_stream(spark, root), trading.reconcile_acks(spark, root),
                     f"{base}/orders", f"{base}/report", f"{base}/checkpoint")
-    return read_unfilled(spark, f"{base}/report")
+    return read_unfilled(spark, f"{base}/orders", f"{base}/report")

@@ -66,26 +66,32 @@ def test_stop_stream_restart_emits_once(spark, small_dir, scratch_dir):
     assert rows_of(got.toPandas(), st.STOP_COLUMNS) == rows_of(want.toPandas(), st.STOP_COLUMNS)
 
 
-def test_unfilled_fills_at_10_400_and_never(spark, scratch_dir):
-    day = dt.date(2024, 6, 5)
-    accepted = spark.createDataFrame(
-        [(day, "1001", 10010, 0), (day, "1002", 10020, 0), (day, "1003", 10030, 0),
-         (day, "1004", 10040, 2)],
-        "date date, symbol string, order_id bigint, stop_flag int")
-    at = dt.datetime(2024, 6, 5, 8, 59, 30)
-    lots_rows = [(day, at + dt.timedelta(seconds=10), "1001"),
-                 (day, at + dt.timedelta(seconds=400), "1002"),
-                 (day, at + dt.timedelta(seconds=500), "1004")]
-    src = f"{scratch_dir}/snaps"
-    spark.createDataFrame(lots_rows, "date date, snapshot_ts timestamp_ntz, symbol string") \
-        .write.parquet(src)
-    lots = spark.readStream.schema("date date, snapshot_ts timestamp_ntz, symbol string").parquet(src)
-    st.stream_unfilled(spark, lots, accepted, f"{scratch_dir}/orders", f"{scratch_dir}/report",
-                       f"{scratch_dir}/ckpt")
-    got = sorted((r["order_id"], r["filled_at"], r["warned"], r["expired"])
-                 for r in st.read_unfilled(spark, f"{scratch_dir}/report").collect())
-    assert got == [(10020, at + dt.timedelta(seconds=400), True, False),
-                   (10030, None, True, True)]
+LOTS = "date date, snapshot_ts timestamp_ntz, symbol string"
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 1, 0), (2, 0, 3, 1)])
+def test_unfilled_orders_whatever_order_the_files_land_in(spark, scratch_dir, order):
+    """Fills after 10, 400 and 500 s and never, on two days, each file in a run of its own."""
+    days = [dt.date(2024, 6, 5), dt.date(2024, 6, 6)]
+    accepted = spark.createDataFrame([(day, str(i), i * 10, 0) for day in days for i in (1, 2, 3, 4)] + [(days[0], "5", 50, 2), (days[0], "1", 10, 0)],
+                                     "date date, symbol string, order_id bigint, stop_flag int")
+
+    def poll(day, seconds, *symbols):
+        at = dt.datetime.combine(day, dt.time(8, 59, 30)) + dt.timedelta(seconds=seconds)
+        return [(day, at, s) for s in symbols]
+
+    files = [poll(days[0], 10, "1") + poll(days[0], 20, "1"), poll(days[0], 400, "1", "2", "5"),
+             poll(days[0], 500, "1", "2", "3") + poll(days[0], 900, "3"), poll(days[1], 10, "1") + poll(days[1], 400, "1", "2") + poll(days[1], 500, "3")]
+    src, ledger, sink, checkpoint = (f"{scratch_dir}/{n}" for n in ("snaps", "orders", "report", "checkpoint"))
+    for i in (*order, None):  # the last run finds no new file
+        if i is not None:
+            spark.createDataFrame(files[i], LOTS).coalesce(1).write.mode("append").parquet(src)
+        st.stream_unfilled(spark, spark.readStream.schema(LOTS).parquet(src), accepted, ledger, sink, checkpoint)
+    got = sorted(tuple(r) for r in st.read_unfilled(spark, ledger, sink).collect())
+    late = dt.timedelta(hours=8, minutes=59, seconds=30 + 400)
+    assert got == [row for day in days for row in (
+        (day, 20, "2", dt.datetime.combine(day, dt.time()) + late, True, False), (day, 30, "3", None, True, True), (day, 40, "4", None, True, True))]
+    assert spark.read.format("statestore").load(checkpoint).where("value.groupState is not null").count() == 0
 
 
 def test_snapshot_spread_over_files_gives_every_stop(spark, small_dir, scratch_dir):

@@ -160,7 +160,7 @@ def read_workbooks(files: DataFrame, sheet: str = NIGHT_SHEET, headers: dict[str
                         books = [outer.read(n) for n in outer.namelist() if n.lower().endswith(".xlsx")]
                     bars = [bars_from_workbook(name, book, sheet, mapping) for book in books]
                 except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, ValueError, TypeError) as problem:
-                    bars = [pd.DataFrame({"file_name": [name], "error": [repr(problem)]})]
+                    bars = [pd.DataFrame({"file_name": [name], "date": [None], "error": [repr(problem)]})]
                 for table in bars:
                     yield table.reindex(columns=COLUMNS).astype({"file_name": object, "error": object})
 

@@ -12,17 +12,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def written(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a new folder under the shared checkpoint folder; the table read back, and the folder."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    schema = df.schema
+    df.write.parquet(path)
+    return spark.read.schema(schema).parquet(path), path
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
 
     The written copy cuts the lineage, survives lost executors, and gives joins a plain
     scan on both sides, which lets adaptive execution split a hot key.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, name)
-    schema = df.schema
-    df.write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    return written(df, name)[0]
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``written`` made in this run, once nothing reads it any more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def crc_fold(key: Column, folds: int, fold: int) -> Column:

@@ -24,6 +24,7 @@ OUTSIDE_KINDS = ("fx", "index", "commodity", "yield", "future")
 MODEL_KINDS = ("etf", *OUTSIDE_KINDS)
 NIGHT_FUTURE = "NIGHTF"
 PRICE_CAP = 15000.0
+EXCHANGE_UTC_OFFSET = 9  # hours
 TURNOVER_START = dt.date(2023, 1, 1)
 TURNOVER_COLUMNS = ["date", "symbol", "turnover"]
 

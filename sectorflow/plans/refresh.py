@@ -117,6 +117,37 @@ def bar_history(spark: SparkSession, root: str) -> DataFrame:
     return read_bar_history(spark, base)
 
 
+def disagreements(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """Values of ``latest`` bars that ``stored`` bars lack or hold differently, one row per field.
+
+    ``kind`` tells a bar that is missing altogether (lost) from one with another value (changed).
+    """
+    key = ["symbol", "date"]
+    both = (latest.select(*key, F.struct(*BAR_VALUES).alias("new"))
+            .join(stored.select(*key, F.struct(*BAR_VALUES).alias("old")), key, "left"))
+    fields = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"old.{c}").cast("double").alias("stored"),
+                                F.col(f"new.{c}").cast("double").alias("latest")) for c in BAR_VALUES])
+    kind = F.when(F.col("old").isNull(), F.lit("lost")).otherwise(F.lit("changed"))
+    return (both.select(*key, kind.alias("kind"), F.explode(fields).alias("v"))
+            .where(F.col("v.latest").isNotNull() & ~F.col("v.latest").eqNullSafe(F.col("v.stored")))
+            .select(*key, "v.field", "kind", "v.stored", "v.latest"))
+
+
+def history_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Where the stored bar history no longer agrees with the vendor's last word.
+
+    Stored values are never overwritten by a refresh, so bars stored half-formed, prices revised since
+    and bars deleted without a replacement stay wrong until their symbol is fetched anew.  Writes under
+    ``out`` (or a new folder under the checkpoint root): ``findings``, and ``refetch``, the symbols to
+    fetch in full with their number of findings.
+    """
+    base = out or work_dir(spark, "history_audit")
+    disagreements(bar_history(spark, root), market.latest_fetch_bars(spark, root)).write.mode("overwrite").parquet(f"{base}/findings")
+    findings = spark.read.parquet(f"{base}/findings")
+    findings.groupBy("symbol").agg(F.count("*").alias("n_findings")).write.mode("overwrite").parquet(f"{base}/refetch")
+    return findings
+
+
 TRAILING_SESSIONS = 6
 HISTORY_YEARS = 6
 

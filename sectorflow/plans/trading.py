@@ -323,14 +323,15 @@ def cancels_for(stops: DataFrame, lots: DataFrame) -> DataFrame:
         F.lit(CANCEL_KIND).cast("int").alias("kind"), "order_number")
 
 
-def cancel_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def cancel_orders(spark: SparkSession, root: str, out: str | None = None, ledger: str | None = None) -> DataFrame:
     """End-of-day job: cancels of the stops of symbols still held at the day's last snapshot.
 
-    The cancel table is written per date under ``out`` (or a new folder under
-    the checkpoint root) and returned as stored.
+    The stops are those of the first lots, or all of a stored stop ``ledger``.  The cancel table is
+    written per date under ``out`` (or a new folder under the checkpoint root) and returned as stored.
     """
     path = out or work_dir(spark, "cancel_orders")
-    cancels = cancels_for(stop_rows(spark, root), broker_positions(spark, root))
+    stops = spark.read.parquet(ledger) if ledger else stop_rows(spark, root)
+    cancels = cancels_for(stops, broker_positions(spark, root))
     return write_per_date(cancels, path, trade_days(spark, root)).select(*CANCEL_COLUMNS)
 
 

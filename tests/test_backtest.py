@@ -92,6 +92,26 @@ def test_walk_forward_on_whole_tables(spark, small_dir, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/accuracy").where("error < 0.1 and right_sign between 0 and 1").count() == 17
 
 
+# ------------------------------------------------------------ stops on past dates
+
+def test_replayed_stops(spark):
+    def at(minute):
+        return dt.datetime(2024, 1, 2, 0, minute)
+    bars = [("A", 30, 1000.0, 1001.0, 991.0, 996.0), ("A", 0, 1000.0, 1004.0, 996.0, 1000.0), ("A", 15, 1000.0, 1006.0, 995.0, 1000.0), ("A", 45, 985.0, 990.0, 980.0, 990.0)]
+    bars = spark.createDataFrame([(s, day(1), at(m), *v) for s, m, *v in bars], "symbol string, session date, ts timestamp_ntz, open double, high double, low double, close double")
+    held = spark.createDataFrame([(DAY, "A", 3, day(1)), (DAY, "A", 1, day(1)), (DAY, "B", 1, day(1))], "date date, symbol string, side int, session date")
+    got = {(r.side, r.limit_bp): (r.stop_price, r.exit_ts, r.exit_price, r.stopped, r.profit) for r in backtest.replay_stops(held, bars).collect()}
+    assert got == {(3, 50): (995.0, at(15), 995.0, True, pytest.approx(-0.005)), (3, 100): (990.0, at(45), 985.0, True, pytest.approx(-0.015)),
+                   (1, 50): (1005.0, at(15), 1005.0, True, pytest.approx(-0.005)), (1, 100): (1010.0, at(45), 990.0, False, pytest.approx(0.01))}
+
+
+def test_every_pick_with_bars_is_replayed_at_each_distance(spark, small_dir, scratch_dir):
+    got = backtest.stop_replay(spark, small_dir, scratch_dir)
+    per_pick = got.groupBy("date", "symbol", "side").agg(F.count("*").alias("n"), F.countDistinct("limit_bp").alias("limits"))
+    assert got.count() > 20 and per_pick.where("n <> 2 or limits <> 2").isEmpty() and got.where("session <= date").isEmpty()
+    assert spark.read.parquet(f"{scratch_dir}/summary").agg(F.sum("n_picks")).first()[0] == got.count()
+
+
 # ------------------------------------------------------------ selection on past dates
 
 def test_best_by_metric_with_ties(spark):

@@ -76,11 +76,22 @@ def scan_text(automaton, text: str | None) -> tuple[int, list[int], list[str], l
         edge[last - length + 1] += 1
         edge[last + 1] -= 1
         items |= ids
-    hit = np.flatnonzero(np.cumsum(edge[:-1]))
-    places = [m.span() for m in WORD.finditer(text)]
+    hit = np.flatnonzero(np.cumsum(edge[:-1])).tolist()
+    return len(words), hit, sorted(str(i) for i in items if i is not None), spans_of(text, hit)
+
+
+def spans_of(text: str | None, hit: list[int]) -> list[dict]:
+    """Character spans of the runs of hit words, whose positions may come in any order."""
+    if not hit:
+        return []
+    places, hit = [m.span() for m in WORD.finditer(text)], np.sort(hit)
     runs = np.split(hit, np.flatnonzero(np.diff(hit) > 1) + 1)
-    spans = [{"start": places[r[0]][0], "end": places[r[-1]][1]} for r in runs]
-    return len(words), hit.tolist(), sorted(str(i) for i in items if i is not None), spans
+    return [{"start": places[r[0]][0], "end": places[r[-1]][1]} for r in runs]
+
+
+@F.arrow_udf(from_arrow_type(SCAN.field("spans").type))
+def united_spans(texts: pa.Array, hits: pa.Array) -> pa.Array:
+    return pa.array([spans_of(t.as_py(), h.as_py()) for t, h in zip(texts, hits)], SCAN.field("spans").type)
 
 
 def scanner(spark: SparkSession, items: list[tuple], window: int = WINDOW):
@@ -97,7 +108,10 @@ def scanner(spark: SparkSession, items: list[tuple], window: int = WINDOW):
 
 
 def _with_scan(docs: DataFrame, benchmark: DataFrame, window: int, automaton_bytes: int) -> DataFrame:
-    """``docs`` and a column FOUND; a large benchmark is read in parts that fit one automaton each."""
+    """``docs`` and a column FOUND; a large benchmark is read in parts that fit one automaton each.
+
+    Hits of all parts are united before they become spans, so the parts leave no trace in the result.
+    """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // automaton_bytes) or 1
@@ -106,11 +120,13 @@ def _with_scan(docs: DataFrame, benchmark: DataFrame, window: int, automaton_byt
         found = scanner(docs.sparkSession, [tuple(r) for r in mine], window)(F.col("text"))
         if part:
             docs = docs.withColumn(MORE, found).withColumn(FOUND, F.struct(f"{FOUND}.n_words", *(
-                F.array_union(f"{FOUND}.{c}", f"{MORE}.{c}").alias(c) for c in ("hit", "items", "spans")))).drop(MORE)
+                F.array_union(f"{FOUND}.{c}", f"{MORE}.{c}").alias(c) for c in ("hit", "items")))).drop(MORE)
         else:
-            docs = docs.withColumn(FOUND, found)
+            docs = docs.withColumn(FOUND, found if parts == 1 else found.dropFields("spans"))
         if parts > 1:
             docs = stored(docs, "benchmark-scan")
+    if parts > 1:
+        docs = docs.withColumn(FOUND, F.struct(f"{FOUND}.*", united_spans("text", f"{FOUND}.hit").alias("spans")))
     return docs
 
 

@@ -35,6 +35,7 @@ def test_equals_word_comparison_in_one_or_many_parts(spark):
     items, docs = rows(random.Random(1))
     bench = spark.createDataFrame([(i, t, "x") for i, t in items], "item_id long, text string, scan string")
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, row string")
+    spans = []
     for size in (dec.AUTOMATON_BYTES, 150):
         got = {r.doc_id: r for r in dec.find_benchmark_passages(frame, bench, automaton_bytes=size).collect()}
         for doc_id, text in docs:
@@ -44,9 +45,11 @@ def test_equals_word_comparison_in_one_or_many_parts(spark):
             words = {w for s in r.spans for w in dec.WORD.findall(text[s.start:s.end].lower())}
             assert bool(words) == bool(n_hit)
         assert any(r.contaminated for r in got.values()) and not all(r.contaminated for r in got.values())
+        spans.append({i: r.spans for i, r in got.items()})
         kept = dec.drop_contaminated(frame, bench, automaton_bytes=size)
         assert kept.columns == frame.columns
         assert {tuple(r) for r in kept.collect()} == {(i, t, "x") for i, t in docs if not got[i].contaminated}
+    assert spans[0] == spans[1]
 
 
 def test_span_gives_the_original_passage(spark):

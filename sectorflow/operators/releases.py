@@ -86,10 +86,11 @@ def merge_history(matched: DataFrame, stored: DataFrame | None = None) -> DataFr
     """
     counted = (matched.groupBy(*KEY, "batch_id")
                .agg(F.max_by(F.struct(*MEASURES), "seq").alias("v"))
-               .select(*KEY, F.col("batch_id").cast("double").alias("_order"),
+               .select(*KEY, F.struct(F.lit(1).alias("landed"), "batch_id").alias("_order"),
                        *[F.col(f"v.{m}").alias(m) for m in MEASURES]))
     if stored is not None:
-        counted = stored.select(*KEY, F.lit(float("-inf")).alias("_order"), *MEASURES).unionByName(counted)
+        first = F.struct(F.lit(0).alias("landed"), F.lit(None).cast(matched.schema["batch_id"].dataType).alias("batch_id"))
+        counted = stored.select(*KEY, first.alias("_order"), *MEASURES).unionByName(counted)
     return counted.groupBy(*KEY).agg(*[
         F.min_by(m, F.when(F.col(m).isNotNull(), F.col("_order"))).alias(m) for m in MEASURES])
 

@@ -18,7 +18,7 @@ from sectorflow.functions.exprs import BUY, SELL, is_finite, safe_ratio
 from sectorflow.operators import models, series
 from sectorflow.plans import features, market, restrictions, trading
 from sectorflow.session import work_dir
-from sectorflow.sources.appended import append_history, overwrite_snapshot
+from sectorflow.sources.appended import append_history, overwrite_snapshot, stored_run
 from sectorflow.sources.tables import read_table
 
 TOP_SECTORS = 3
@@ -69,7 +69,7 @@ def ror1_predictions(spark: SparkSession, root: str, out: str | None = None) ->
     root) and keeps every run.  Returns this run's predictions.
     """
     path = out or work_dir(spark, "ror1_prediction_history")
-    preds = ror1_prediction_rows(spark, root)
+    preds = stored_run(ror1_prediction_rows(spark, root), "ror1_predictions")
     append_history(preds.select("date", "target", "pred"), path)
     return preds
 

@@ -27,7 +27,7 @@ from pyspark.sql.types import DateType, DoubleType, StructField, StructType
 
 from sectorflow.plans import forecast, market, trading
 from sectorflow.session import work_dir
-from sectorflow.sources.appended import append_history, read_history
+from sectorflow.sources.appended import append_history, read_history, stored_run
 from sectorflow.sources.tables import read_table
 
 PICK_COLUMNS = forecast.PICK_COLUMNS
@@ -78,20 +78,23 @@ def prediction_history(spark: SparkSession, root: str, out: str | None = None) -
 
 def order_records(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The day's entry (with its acknowledgement flags), stop, cancel and close rows."""
-    flags = trading.reconcile_acks(spark, root).select(
+    orders = stored_run(trading.entry_orders_of(spark, root), "entries")
+    reconciled = trading.reconcile(orders, trading.broker_acks(spark, root))
+    stops = stored_run(trading.stop_rows(spark, root, reconciled), "stops")
+    lots = trading.broker_positions(spark, root)
+    flags = reconciled.select(
         "date", "etf", "slot", "symbol", "stop_flag", "ordered_flag")
-    entries = (trading.entry_orders_of(spark, root).drop("stop_flag")
+    entries = (orders.drop("stop_flag")
                .join(flags, ["date", "etf", "slot", "symbol"]))
     return {
         "entry": entries.select("date", "order_id", "symbol", "side", "kind", "quantity",
                                 "amount", "margin_type", "stop_flag", "ordered_flag"),
-        "stop": trading.stop_rows(spark, root).select(
+        "stop": stops.select(
             "date", "order_id", "symbol", "side", "kind", "lot_seq", "quantity", "stop_price",
             "margin_type", "venue", "order_number"),
-        "cancel": trading.cancels_for(trading.stop_rows(spark, root),
-                                      trading.broker_positions(spark, root)).select(
+        "cancel": trading.cancels_for(stops, lots).select(
             "date", "order_id", "cancel_order_id", "symbol", "kind", "order_number"),
-        "close": trading.close_rows(spark, root).select(
+        "close": trading.closes_for(lots, orders).select(
             "date", "order_id", "symbol", "side", "kind", "lot_seq", "quantity", "close_price",
             "margin_type", "condition"),
     }

@@ -16,7 +16,7 @@ from sectorflow.functions.exprs import ACCEPTED, BUY, LONG, SELL, SHORT, venue_c
 from sectorflow.plans import market
 from sectorflow.session import work_dir
 from sectorflow.sources import broker
-from sectorflow.sources.appended import append_history, write_per_date
+from sectorflow.sources.appended import append_history, stored_run, write_per_date
 from sectorflow.sources.tables import read_table
 
 BASE_AMOUNT = 500000.0
@@ -283,9 +283,12 @@ def attach_order_numbers(stops: DataFrame, acks: DataFrame) -> DataFrame:
             .withColumn("unmatched", F.col("order_number").isNull()))
 
 
-def stop_rows(spark: SparkSession, root: str) -> DataFrame:
-    """One protective stop per open lot of accepted entries, with broker numbers."""
-    stops = stops_for(reconcile_acks(spark, root), broker_positions(spark, root))
+def stop_rows(spark: SparkSession, root: str, reconciled: DataFrame | None = None) -> DataFrame:
+    """One protective stop per open lot of accepted entries, with broker numbers.
+
+    ``reconciled`` are the entries with their acknowledgement flags, if the caller has them already.
+    """
+    stops = stops_for(reconcile_acks(spark, root) if reconciled is None else reconciled, broker_positions(spark, root))
     return attach_order_numbers(stops, broker_acks(spark, root)).select(*STOP_COLUMNS)
 
 
@@ -309,8 +312,9 @@ def stop_orders(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """
     base = out or work_dir(spark, "stop_orders")
     days = trade_days(spark, root)
-    stops = write_per_date(stop_rows(spark, root), f"{base}/stops", days).select(*STOP_COLUMNS)
-    write_per_date(protected_entries(reconcile_acks(spark, root), stops), f"{base}/orders", days)
+    reconciled = stored_run(reconcile_acks(spark, root), "reconciled")
+    stops = write_per_date(stop_rows(spark, root, reconciled), f"{base}/stops", days).select(*STOP_COLUMNS)
+    write_per_date(protected_entries(reconciled, stops), f"{base}/orders", days)
     write_per_date(stops.where(F.col("unmatched")).select("date", "order_id", "symbol"),
                    f"{base}/unmatched", days)
     return stops
@@ -364,7 +368,7 @@ def close_orders(spark: SparkSession, root: str, out: str | None = None) -> Data
     root); the history keeps every run.  Returns this run's rows.
     """
     path = out or work_dir(spark, "close_history")
-    rows = close_rows(spark, root)
+    rows = stored_run(close_rows(spark, root), "closes")
     append_history(rows.select(*CLOSE_COLUMNS, "venue",
                                *[F.lit(CLOSE[k]).cast("int").alias(k)
                                  for k in ("order_type", "price_type")]), path)

@@ -31,6 +31,13 @@ def append_history(rows: DataFrame, path: str, partition_by: tuple[str, ...] = (
      .write.mode("append").partitionBy(*partition_by).parquet(path))
 
 
+def stored_run(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new folder and read back, for a run that uses them more than once."""
+    path = work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def read_history(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame | None:
     """Every appended row, with the merged schema of all runs; ``None`` if no row was appended.
 

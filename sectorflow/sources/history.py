@@ -8,7 +8,7 @@ their files and new symbols get new partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.sources.tables import BAR_VALUES
@@ -21,7 +21,7 @@ STORE_SCHEMA = ("symbol string, ticker string, date date, open double, high doub
 # Header of a legacy per-symbol bar file, in column order.
 CSV_HEADER = ["Date", "Open", "High", "Low", "Close", "Adj Close", "Volume"]
 CSV_SCHEMA = ("Date date, Open double, High double, Low double, Close double, "
-              "`Adj Close` double, Volume bigint, symbol string")
+              "`Adj Close` double, Volume bigint")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -54,11 +54,16 @@ def replace_partitions(spark: SparkSession, staging: str, store: str) -> None:
 
 
 def write_symbol_csvs(history: DataFrame, folder: str) -> None:
-    """One CSV per symbol with the legacy header; dates as yyyy-MM-dd, null as empty.
+    """One CSV per symbol, ``<folder>/<symbol>.csv``, with the legacy header; dates as yyyy-MM-dd, null as empty.
 
-    Rows are clustered by symbol and sorted by date inside each task, so each
-    symbol folder gets exactly one file in date order.
+    ``folder`` must be new.  Rows are clustered by symbol and sorted by date inside each task, so each
+    symbol gets exactly one file in date order; the files are then renamed, one step per symbol.
+    Characters that cannot stand in a file name are written as in a URL.
     """
+    spark = history.sparkSession
+    if path_exists(spark, folder):
+        raise FileExistsError(folder)
+    staging = f"{folder}/_by_symbol"
     out = history.select(
         F.col("date").alias("Date"), F.col("open").alias("Open"), F.col("high").alias("High"),
         F.col("low").alias("Low"), F.col("close").alias("Close"),
@@ -66,16 +71,29 @@ def write_symbol_csvs(history: DataFrame, folder: str) -> None:
     (out.repartition("symbol").sortWithinPartitions("symbol", "Date")
      .write.mode("overwrite").partitionBy("symbol")
      .option("header", True).option("dateFormat", "yyyy-MM-dd").option("nullValue", "")
-     .csv(folder))
+     .csv(staging))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for file in fs.globStatus(path(f"{staging}/symbol=*/part-*")) or []:
+        name = file.getPath().getParent().getName().removeprefix("symbol=")
+        if not fs.rename(file.getPath(), path(path(folder), f"{name}.csv")):
+            raise OSError(f"cannot name the bar file of {name}")
+    fs.delete(path(staging), True)
 
 
 def read_symbol_csvs(spark: SparkSession, folder: str) -> DataFrame:
-    """Bars read back from per-symbol CSVs; the symbol comes from the file's folder name."""
+    """Bars read back from per-symbol CSVs; the symbol comes from the file name."""
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))  # a plus sign is no blank here
+
+    # Spark reports file names in URL form, and the names themselves hold signs in that form.
+    symbol = decoded(decoded(F.regexp_extract("_metadata.file_name", r"(.*)\.csv$", 1)))
     raw = (spark.read.schema(CSV_SCHEMA).option("header", True)
            .option("dateFormat", "yyyy-MM-dd").option("nullValue", "")
            .option("enforceSchema", False).csv(folder))
     return raw.select(
-        "symbol", F.col("Date").alias("date"), F.col("Open").alias("open"),
+        symbol.alias("symbol"), F.col("Date").alias("date"), F.col("Open").alias("open"),
         F.col("High").alias("high"), F.col("Low").alias("low"), F.col("Close").alias("close"),
         F.col("`Adj Close`").alias("adj_close"), F.col("Volume").alias("volume"))
 

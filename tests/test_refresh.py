@@ -239,7 +239,7 @@ def test_deletions_are_replayed_part_by_part():
         for ticker, batch in [("AAA.T", 1), ("AAA.T", 2), ("AAA.T", 3), ("BBB.T", 1), ("BBB.T", 2)]:
             read.append((ticker, batch))
             yield pd.DataFrame({"ticker": [ticker], "b_ts": [pd.Timestamp(2024, 1, batch)], "b_id": [batch],
-                                "dates": [[dt.date(2024, 1, batch), dt.date(2024, 1, batch + 1)]],
+                                "times": [[dt.date(2024, 1, batch), dt.date(2024, 1, batch + 1)]],
                                 "is_store": [False]})
 
     found = ingest._deletions(parts())

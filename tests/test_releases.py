@@ -103,3 +103,12 @@ def test_indicator_files_with_columns_of_their_own(spark, scratch_dir):
     wide = spark.sql("select 'x' country, timestamp'2024-01-05 08:30:00' ts, '3' as `Moody's, \"A\"|actual`")
     indicators.write_indicator_tables(wide, folder)
     assert [tuple(r)[1] for r in indicators.read_indicator_table(spark, folder).collect()] == ["Moody's, \"A\""]
+
+
+def test_batches_keep_their_order_beyond_exact_doubles(spark):
+    at, big = dt.datetime(2024, 1, 5), 2**53
+    rows = [("c", "i", at, n, n, value, None, None) for n, value in ((big + 1, "later"), (big, "first"), (big + 2, "last"))]
+    matched = spark.createDataFrame(rows, "country string, indicator string, ts timestamp_ntz, batch_id long, seq long, actual string, forecast string, previous string")
+    assert rel.merge_history(matched).first().actual == "first"
+    stored = spark.createDataFrame([("c", "i", at, "stored", None, None)], "country string, indicator string, ts timestamp_ntz, actual string, forecast string, previous string")
+    assert rel.merge_history(matched, stored).first().actual == "stored"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
 import pytest
 
 from sectorflow.plans import market
-from sectorflow.sources.history import read_legacy_bar_files
+from sectorflow.sources.history import read_legacy_bar_files, read_symbol_csvs, write_symbol_csvs
 from sectorflow.sources.tables import BAR_VALUES
 from tests.compare import rows_of
 
@@ -61,3 +62,18 @@ def test_legacy_bar_file_of_unknown_layout_fails(spark, scratch_dir):
         fh.write("Date,Close\n2024-01-04,1\n")
     with pytest.raises(Exception, match="unknown bar file layout"):
         read_legacy_bar_files(spark, scratch_dir).collect()
+
+
+def test_exported_files_are_named_by_symbol(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "export")
+    rows = [(s, dt.date(2024, 1, d), 0.1 + 0.2, None, 1e-300, 1.0, 2.0, None if d == 4 else 2**60 + 1) for s in ("1301", "0010", "^A+B C=1%") for d in (5, 4)]
+    bars = spark.createDataFrame(rows, "symbol string, date date, open double, high double, low double, close double, adj_close double, volume long")
+    write_symbol_csvs(bars, folder)
+    files = [name for name in os.listdir(folder) if name.endswith(".csv") and not name.startswith(".")]
+    assert len(files) == 3 and {"1301.csv", "0010.csv"} < set(files)
+    with open(os.path.join(folder, "1301.csv"), encoding="utf-8") as fh:
+        assert fh.readline() == "Date,Open,High,Low,Close,Adj Close,Volume\n" and fh.readline().startswith("2024-01-04,")
+    assert sorted(tuple(r) for r in read_symbol_csvs(spark, folder).where("volume is not null").collect()) == sorted(r for r in rows if r[-1])
+    assert read_symbol_csvs(spark, folder).count() == len(rows)
+    with pytest.raises(FileExistsError):
+        write_symbol_csvs(bars, folder)

@@ -245,6 +245,6 @@ def test_deletions_are_replayed_part_by_part():
     found = ingest._deletions(parts())
     first = next(found)
     assert read[-1] == ("BBB.T", 1)
-    rows = [tuple(r) for part in (first, *found) for r in part[["ticker", "date", "d_id"]].to_numpy()]
+    rows = [tuple(r) for part in (first, *found) for r in part[["ticker", "time", "d_id"]].to_numpy()]
     assert rows == [("AAA.T", dt.date(2024, 1, 2), 2), ("AAA.T", dt.date(2024, 1, 3), 3),
                     ("BBB.T", dt.date(2024, 1, 2), 2)]

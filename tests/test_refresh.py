@@ -248,3 +248,21 @@ def test_deletions_are_replayed_part_by_part():
     rows = [tuple(r) for part in (first, *found) for r in part[["ticker", "time", "d_id"]].to_numpy()]
     assert rows == [("AAA.T", dt.date(2024, 1, 2), 2), ("AAA.T", dt.date(2024, 1, 3), 3),
                     ("BBB.T", dt.date(2024, 1, 2), 2)]
+
+
+def test_replay_gets_no_more_times_than_batches_can_delete(spark):
+    days = [dt.date(2020, 1, 1) + dt.timedelta(i) for i in range(1000)]
+    rows = [("A", dt.datetime(2024, 1, i), i, times, False) for i, times in enumerate((days, days[-5:], days[-4:]), 1)]
+    per_batch = spark.createDataFrame(rows, "ticker string, b_ts timestamp_ntz, b_id bigint, times array<date>, is_store boolean")
+    kept = {r.b_id: r.times for r in ingest._deletable(per_batch).collect()}
+    assert kept == {1: days[-2:], 2: days[-1:], 3: []}
+
+
+def test_batch_order_holds_where_fetch_times_differ_within_a_batch(spark):
+    def row(batch, ticker, hour, close):
+        return (batch, 1, dt.datetime(2024, 1, 5, hour), ticker, dt.date(2024, 1, 4), *[close] * 5, 1)
+    # Batch 1 begins first, though its row of ticker A was fetched last.
+    feed = spark.createDataFrame([row(1, "B", 1, 1.0), row(1, "A", 9, 1.0), row(2, "A", 5, 2.0)],
+                                 "batch_id bigint, seq bigint, fetched_at timestamp_ntz, ticker string, date date, open double, "
+                                 "high double, low double, close double, adj_close double, volume bigint")
+    assert {(r.ticker, r.close) for r in ingest.fold_batches(feed).collect()} == {("A", 2.0), ("B", 1.0)}

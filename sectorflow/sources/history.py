@@ -8,6 +8,14 @@ their files and new symbols get new partitions.
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,19 +65,52 @@ def write_symbol_csvs(history: DataFrame, folder: str) -> None:
     """One CSV per symbol, ``<folder>/<symbol>.csv``, with the legacy header; dates as yyyy-MM-dd, null as empty.
 
     ``folder`` must be new.  Rows are clustered by symbol and sorted by date inside each task, so each
-    symbol gets exactly one file in date order; the files are then renamed, one step per symbol.
-    Characters that cannot stand in a file name are written as in a URL.
+    symbol gets exactly one file in date order.  Characters that cannot stand in a file name are
+    written as in a URL.  On a mounted file system the tasks name the files themselves; elsewhere only
+    Spark's writer reaches them, and the names follow one by one.
     """
     spark = history.sparkSession
     if path_exists(spark, folder):
         raise FileExistsError(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path)
+    out = history.select("symbol", *[F.col(c).alias(name) for c, name in zip(["date", *BAR_VALUES], CSV_HEADER)])
+    out = out.repartition("symbol").sortWithinPartitions("symbol", "Date")
+    if fs.getUri().getScheme() != "file":
+        _write_and_rename(out, folder)
+        return
+    line = F.concat_ws(",", *[F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("")) for name in CSV_HEADER])
+    write = _file_writer(fs.makeQualified(path).toUri().getPath())
+    out.select("symbol", line.alias("line")).mapInArrow(write, "symbol string").write.format("noop").mode("overwrite").save()
+
+
+def _file_writer(folder: str):
+    """A task that writes its (symbol, line) rows, which are sorted by symbol, to one file per symbol.
+
+    A file gets its name once it is complete, so a second attempt of the task only replaces it by its like.
+    """
+    def name(symbol: str) -> str:  # escapes the signs that Spark escapes in folder names
+        return re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda sign: f"%{ord(sign[0]):02X}", symbol)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = f"{folder}/.{uuid.uuid4().hex}"
+        rows = (row for batch in batches for row in zip(batch["symbol"].to_pylist(), batch["line"].to_pylist()))
+        for symbol, group in groupby(rows, itemgetter(0)):
+            with open(part, "w", encoding="utf-8", newline="") as file:
+                file.write(",".join(CSV_HEADER) + "\n")
+                file.writelines(f"{line}\n" for _, line in group)
+            os.replace(part, f"{folder}/{name(symbol)}.csv")
+        yield pa.RecordBatch.from_pydict({"symbol": pa.array([], pa.string())})
+
+    return write
+
+
+def _write_and_rename(rows: DataFrame, folder: str) -> None:
+    """The same files by Spark's writer, which picks their names itself."""
+    spark = rows.sparkSession
     staging = f"{folder}/_by_symbol"
-    out = history.select(
-        F.col("date").alias("Date"), F.col("open").alias("Open"), F.col("high").alias("High"),
-        F.col("low").alias("Low"), F.col("close").alias("Close"),
-        F.col("adj_close").alias("Adj Close"), F.col("volume").alias("Volume"), "symbol")
-    (out.repartition("symbol").sortWithinPartitions("symbol", "Date")
-     .write.mode("overwrite").partitionBy("symbol")
+    (rows.write.mode("overwrite").partitionBy("symbol")
      .option("header", True).option("dateFormat", "yyyy-MM-dd").option("nullValue", "")
      .csv(staging))
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from sectorflow.plans import market
+from sectorflow.sources import history
 from sectorflow.sources.history import read_legacy_bar_files, read_symbol_csvs, write_symbol_csvs
 from sectorflow.sources.tables import BAR_VALUES
 from tests.compare import rows_of
@@ -77,3 +78,18 @@ def test_exported_files_are_named_by_symbol(spark, scratch_dir):
     assert read_symbol_csvs(spark, folder).count() == len(rows)
     with pytest.raises(FileExistsError):
         write_symbol_csvs(bars, folder)
+
+
+def test_exported_files_are_those_of_the_csv_writer(spark, scratch_dir):
+    odd = [float("nan"), float("inf"), -0.0, 1e-300, 0.1 + 0.2, None]
+    rows = [(s, dt.date(2024, 1, d + 1), v, None, 1e22, v, v, None if d else -2**62) for s in ("1301", "^A+B C=1%{x}") for d, v in enumerate(odd)]
+    bars = spark.createDataFrame(rows, "symbol string, date date, open double, high double, low double, close double, adj_close double, volume long")
+    write_symbol_csvs(bars, f"{scratch_dir}/named")
+    os.mkdir(f"{scratch_dir}/renamed")
+    columns = [f"{c} as `{name}`" for c, name in zip(["date", *BAR_VALUES], history.CSV_HEADER)]
+    history._write_and_rename(bars.selectExpr("symbol", *columns).repartition("symbol").sortWithinPartitions("symbol", "Date"), f"{scratch_dir}/renamed")
+
+    def files(name: str) -> dict[str, bytes]:
+        return {f.name: open(f, "rb").read() for f in os.scandir(f"{scratch_dir}/{name}") if not f.name.startswith(".")}
+
+    assert len(files("named")) == 2 and files("named") == files("renamed")

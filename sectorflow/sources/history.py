@@ -12,6 +12,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 
@@ -45,10 +46,23 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+@contextmanager
+def packed_listing(spark: SparkSession) -> Iterator[None]:
+    """List many folders in a few tasks per core, where Spark would start a task for each of them."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     if not path_exists(spark, store):
         return None
-    return spark.read.schema(STORE_SCHEMA).parquet(store)
+    with packed_listing(spark):
+        return spark.read.schema(STORE_SCHEMA).parquet(store)
 
 
 def replace_partitions(spark: SparkSession, staging: str, store: str) -> None:

@@ -93,3 +93,17 @@ def test_exported_files_are_those_of_the_csv_writer(spark, scratch_dir):
         return {f.name: open(f, "rb").read() for f in os.scandir(f"{scratch_dir}/{name}") if not f.name.startswith(".")}
 
     assert len(files("named")) == 2 and files("named") == files("renamed")
+
+
+def test_a_store_of_many_symbols_is_listed_in_few_tasks(spark, scratch_dir):
+    rows = spark.range(200).selectExpr("cast(id as string) symbol", "'t' ticker", "date'2024-01-04' date", "1d open")
+    rows.repartition(2, "symbol").write.partitionBy("symbol").parquet(f"{scratch_dir}/store")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        stored = history.read_store(spark, f"{scratch_dir}/store")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(i) for job in status.getJobIdsForGroup("listing") for i in status.getJobInfo(job).stageIds]
+    assert 0 < sum(stage.numTasks for stage in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert stored.count() == 200

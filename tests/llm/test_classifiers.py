@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from sectorflow.llm import language, quality, toxicity
+from sectorflow.llm.common import labelled_texts
 
 WORDS = {
     "en": "the house and water with people from their garden which would never change before winter".split(),
@@ -89,3 +90,17 @@ def test_toxicity_of_held_out_texts(spark, odd_documents):
     kept = toxicity.drop_toxic(documents, labels)
     assert kept.columns == documents.columns and 180 <= kept.count() <= 230
     assert toxicity.drop_toxic(documents, labels.limit(0)).count() == 400
+
+
+def test_texts_stay_in_place_when_labelled_ones_are_chosen(spark):
+    documents = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 40, 2)], "doc_id long, toxic int")
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")  # as for tables of any size
+    try:
+        chosen = labelled_texts(documents, labels, "toxic", 1000, 3, 1)
+        assert "SortMergeJoin" not in chosen._jdf.queryExecution().executedPlan().toString()
+        assert 0 < chosen.count() <= 20
+    finally:
+        spark.conf.set(size, before)

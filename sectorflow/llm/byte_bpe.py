@@ -13,6 +13,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import duckdb
 import numpy as np
@@ -29,7 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Words of more bytes are merged with a heap, as the query takes a pass over a word for each merge.
 QUERY_BYTES = 100
 #: Encoded words that a task remembers, and tokens that it decodes at a time.
-MEMORY_WORDS, DECODE_TOKENS = 200_000, 1_000_000
+MEMORY_WORDS, DECODE_TOKENS = 200_000, 100_000
 
 # A token's row knows its position and size in bytes and the token behind it.  ``pair`` packs rank,
 # position and size of the first token of a pair, so its minimum is the leftmost pair of least rank.
@@ -76,22 +77,38 @@ class Ranks:
 
 
 class Codec:
-    """A task's encoder and decoder, with the merge table and vocabulary in its own DuckDB."""
+    """A task's encoder or decoder, with the merge table or the vocabulary in its own DuckDB.
+
+    Encoder and decoder of a text run in processes of their own, so each table waits for its first use.
+    """
 
     def __init__(self, ranks: Ranks):
-        self.ids = {token: i for i, token in enumerate(ranks.tokens) if token}
-        self.single = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
+        self.ranks, self.loaded = ranks, set()
         self.split = regex.compile(PATTERN)
         self.known: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
-        merges = pa.table(dict(zip(("a", "b", "rank"), ranks.merges.T)))
-        vocabulary = pa.table({"token": np.arange(len(ranks.tokens)), "bytes": [t.hex() for t in ranks.tokens]})
-        self.db.register("merges_in", merges)
-        self.db.register("vocabulary_in", vocabulary)
-        self.db.execute("create table merges as from merges_in")
-        self.db.execute("create table vocabulary as from vocabulary_in")
         self.pairs: dict[tuple[int, int], int] | None = None
 
+    @cached_property
+    def ids(self) -> dict[bytes, int]:
+        return {token: i for i, token in enumerate(self.ranks.tokens) if token}
+
+    @cached_property
+    def single(self) -> np.ndarray:
+        """The token of each byte."""
+        return np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
+
+    def load(self, name: str) -> None:
+        """Create the table ``name`` on its first use."""
+        if name in self.loaded:
+            return
+        columns = (dict(zip(("a", "b", "rank"), self.ranks.merges.T)) if name == "merges" else
+                   {"token": np.arange(len(self.ranks.tokens)), "bytes": [t.hex() for t in self.ranks.tokens]})
+        self.db.register("given", pa.table(columns))
+        self.db.execute(f"create table {name} as from given")
+        self.db.unregister("given")
+        self.loaded.add(name)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
         split = [self.split.findall(text) for text in texts]
@@ -112,6 +129,7 @@ class Codec:
             else:
                 todo.append((word, data))
         if todo:
+            self.load("merges")
             sizes = np.array([len(data) for _, data in todo])
             token = self.single[np.frombuffer(b"".join(data for _, data in todo), np.uint8)]
             behind = np.append(token[1:], -1)
@@ -130,7 +148,7 @@ class Codec:
     def merge_long(self, data: bytes) -> bytes:
         """The same merges for one very long word, with the pairs in a heap."""
         if self.pairs is None:
-            self.pairs = {(a, b): r for a, b, r in self.db.execute("select a, b, rank from merges").fetchall()}
+            self.pairs = {(a, b): r for a, b, r in self.ranks.merges.tolist()}
         tokens = self.single[np.frombuffer(data, np.uint8)].tolist()
         after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
         heap: list[tuple[int, int, int, int]] = []
@@ -156,6 +174,7 @@ class Codec:
 
     def decode(self, packed: list[bytes]) -> list[bytes]:
         """Bytes of each packed id list."""
+        self.load("vocabulary")
         out = [b""] * len(packed)
         sizes = np.array([len(p) // 4 for p in packed], np.int64)
         self.db.register("ids", pa.table({

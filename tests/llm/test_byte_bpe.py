@@ -46,3 +46,10 @@ def test_heap_and_query_agree(ranks, monkeypatch):
 
 def test_empty_table(spark):
     assert byte_bpe.token_digests(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_tasks_hold_only_the_table_that_they_use(ranks):
+    encoder, decoder = byte_bpe.Codec(ranks), byte_bpe.Codec(ranks)
+    text = "Unfamiliarly worded sentences, " * 3
+    assert decoder.decode(encoder.encode([text])) == [text.encode()]
+    assert [c.db.execute("select table_name from duckdb_tables()").fetchall() for c in (encoder, decoder)] == [[("merges",)], [("vocabulary",)]]

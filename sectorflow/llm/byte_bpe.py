@@ -29,8 +29,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words of more bytes are merged with a heap, as the query takes a pass over a word for each merge.
 QUERY_BYTES = 100
-#: Encoded words that a task remembers, and tokens that it decodes at a time.
-MEMORY_WORDS, DECODE_TOKENS = 200_000, 100_000
+#: Encoded words that a task remembers, texts that it codes at a time, and tokens that it decodes at a time.
+MEMORY_WORDS, CODED_TEXTS, DECODE_TOKENS = 200_000, 500, 100_000
 
 # A token's row knows its position and size in bytes and the token behind it.  ``pair`` packs rank,
 # position and size of the first token of a pair, so its minimum is the leftmost pair of least rank.
@@ -77,9 +77,9 @@ class Ranks:
 
 
 class Codec:
-    """A task's encoder or decoder, with the merge table or the vocabulary in its own DuckDB.
+    """A task's encoder and decoder, with the merge table and the vocabulary in its own DuckDB.
 
-    Encoder and decoder of a text run in processes of their own, so each table waits for its first use.
+    Each table waits for its first use.
     """
 
     def __init__(self, ranks: Ranks):
@@ -185,39 +185,37 @@ class Codec:
         return out
 
 
-def encoder(spark: SparkSession, ranks: Ranks):
-    """Column function from text to its packed ids; null counts as empty, special tokens are plain text."""
+def coder(spark: SparkSession, ranks: Ranks):
+    """Column function from text to its packed ``ids`` and the bytes that these stand for, ``decoded``.
+
+    Null counts as empty, special tokens are plain text.  One process per task does both, and passes its
+    results on every few texts.
+    """
     shared = spark.sparkContext.broadcast(ranks)
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(shared.value)
         for texts in batches:
-            out = []
-            for at in range(0, len(texts), 500):
-                out += codec.encode([t.as_py() or "" for t in texts[at:at + 500]])
-            yield pa.array(out, pa.binary())
+            for at in range(0, len(texts), CODED_TEXTS):
+                ids = codec.encode([t.as_py() or "" for t in texts[at:at + CODED_TEXTS]])
+                decoded = [data for part in decode_parts(ids) for data in codec.decode(part)]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
 
     # Declared non-deterministic so that two uses of the ids do not encode twice.
-    return F.arrow_udf(encode, "binary").asNondeterministic()
-
+    return F.arrow_udf(code, "ids binary, decoded binary").asNondeterministic()
 
-def decoder(spark: SparkSession, ranks: Ranks):
-    """Column function from packed ids to the bytes they stand for; null counts as empty."""
-    shared = spark.sparkContext.broadcast(ranks)
-
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(shared.value)
-        for ids in batches:
-            out, part, size = [], [], 0
-            for packed in ids:
-                part.append(packed.as_py() or b"")
-                size += len(part[-1]) // 4
-                if size >= DECODE_TOKENS:
-                    out += codec.decode(part)
-                    part, size = [], 0
-            yield pa.array(out + (codec.decode(part) if part else []), pa.binary())
 
-    return F.arrow_udf(decode, "binary").asNondeterministic()
+def decode_parts(ids: list[bytes]) -> Iterator[list[bytes]]:
+    """``ids`` in order, in lists that end once they hold DECODE_TOKENS tokens."""
+    part, size = [], 0
+    for packed in ids:
+        part.append(packed)
+        size += len(packed) // 4
+        if size >= DECODE_TOKENS:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
 
 
 def encode_and_decode(documents: DataFrame, rank_path: str | None = None) -> DataFrame:
@@ -227,9 +225,7 @@ def encode_and_decode(documents: DataFrame, rank_path: str | None = None) -> Dat
     empty texts have no ids.  Repeated rows stay repeated; other columns are ignored.
     """
     ranks = Ranks.read(rank_path or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    spark = documents.sparkSession
-    coded = documents.select("doc_id", encoder(spark, ranks)("text").alias("ids"))
-    return coded.withColumn("decoded", decoder(spark, ranks)("ids"))
+    return documents.select("doc_id", coder(documents.sparkSession, ranks)("text").alias("coded")).select("doc_id", "coded.ids", "coded.decoded")
 
 
 def token_digests(documents: DataFrame, rank_path: str | None = None) -> DataFrame:

@@ -53,3 +53,13 @@ def test_tasks_hold_only_the_table_that_they_use(ranks):
     text = "Unfamiliarly worded sentences, " * 3
     assert decoder.decode(encoder.encode([text])) == [text.encode()]
     assert [c.db.execute("select table_name from duckdb_tables()").fetchall() for c in (encoder, decoder)] == [[("merges",)], [("vocabulary",)]]
+
+
+def test_one_process_per_task_codes_and_decodes(spark):
+    """Two Python steps would hold two interpreters, DuckDBs and vocabularies for every running task."""
+    texts = [None, ""] + [f"text {i} " * (i % 7) for i in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    coded = byte_bpe.encode_and_decode(docs)
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.decoded.decode() for r in coded.collect()} == {i: t or "" for i, t in enumerate(texts)}

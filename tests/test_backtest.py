@@ -123,6 +123,23 @@ def test_best_by_metric_with_ties(spark):
                    ("vol_value_diffma20", 3, "B"), ("vol_value_ror", 1, "B"), ("vol_value_ror", 2, "C"), ("vol_value_ror", 3, "D")]
 
 
+def test_only_contenders_are_ranked(spark):
+    """Of many stocks few reach the ranking, and those are enough for it; ties, nulls and repeated rows included."""
+    stocks = [(DAY, "E", side, f"S{i % 3000}", i) for i in range(3010) for side in (1, None)]
+    candidates = spark.createDataFrame(stocks, "date date, etf string, side int, symbol string, ordinal long")
+    value = {f"S{i}": (float(i * 7919 % 1500), None if i % 2 else float("nan" if i == 4 else i), 1.0 if i == 5 else None) for i in range(3000)}
+    scores = spark.createDataFrame([(DAY, s, *v) for s, v in value.items()],
+                                   "date date, symbol string, vol_value double, vol_value_ror double, vol_value_diffma20 double")
+    scored = candidates.join(scores, ["date", "symbol"])
+    assert backtest.contenders(scored, 3).count() < 200
+    got = {(r.side, r.metric, r.slot): r.symbol for r in backtest.best_by_metric(candidates, scores).collect()}
+    top = sorted((s for _, _, side, s, _ in stocks if side), key=lambda s: -value[s][0])
+    want = {("vol_value", 1 + sum(value[s][0] > value[t][0] for s in top[:9])): min(
+        (s for s in top[:9] if value[s][0] == value[t][0]), key=lambda s: int(s[1:])) for t in top[:3]}
+    want |= {("vol_value_ror", 1): "S4", ("vol_value_ror", 3): "S2998", ("vol_value_diffma20", 1): "S5"}  # S0 to S9 are there twice
+    assert got == {(side, *slot): symbol for slot, symbol in want.items() for side in (1, None)}
+
+
 def test_backtest_against_plain_selection(spark, small_dir, scratch_dir):
     got = backtest.selection_backtest(spark, small_dir, scratch_dir).where("metric = 'vol_value'").toPandas()
     bars = market.latest_fetch_bars(spark, small_dir).toPandas()

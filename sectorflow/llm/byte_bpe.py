@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding with DuckDB queries inside Spark tasks.
 
 Each task splits its texts into words and encodes every word once.  A recursive query holds one
-row per token of a word, joins neighbouring tokens to the merge table, and contracts the word's
-leftmost pair of least rank until no pair is left.  Decoding joins the ids to the vocabulary and
-aggregates the bytes in order.  Ids are stored as packed little-endian unsigned 32-bit integers.
+row per word with the list of its tokens.  Each step contracts the word's leftmost pair of least
+rank and joins the two pairs that this makes to the merge table, until no pair is left.  Decoding joins the ids to the vocabulary and
+strings the bytes together in order.  Ids are stored as packed little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from functools import cached_property
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,30 +33,26 @@ QUERY_BYTES = 100
 #: Encoded words that a task remembers, texts that it codes at a time, and tokens that it decodes at a time.
 MEMORY_WORDS, CODED_TEXTS, DECODE_TOKENS = 200_000, 500, 100_000
 
-# A token's row knows its position and size in bytes and the token behind it.  ``pair`` packs rank,
-# position and size of the first token of a pair, so its minimum is the leftmost pair of least rank.
-# The merged token takes the row of the second one, whose token behind stays right.
-ENCODE = """
+#: Stands for a pair that makes no token, and for the token before a word.
+NONE = (1 << 20) - 1
+
+# An item of ``state`` packs the rank of the pair that a token begins, the token's position in bytes and
+# the token, so the least item is the leftmost pair of least rank.  Item 1 stands before the word.
+ENCODE = f"""
 with recursive merging as (
-    select word, pos, size, token, behind, 0 as step from start
+    select word, state, list_min(state) as best from start
     union all
-    select s.word, if(s.pos = b.second, b.first, s.pos), if(s.pos = b.second, s.size + b.second - b.first, s.size),
-           if(s.pos = b.second, b.merged, s.token), if(s.pos + s.size = b.first, b.merged, s.behind), s.step + 1
-    from merging s join (
-        select word, pair >> 40 as merged, (pair >> 20) & 1048575 as first, first + (pair & 1048575) as second
-        from (select t.word, min((m.rank << 40) + (t.pos << 20) + t.size) as pair
-              from merging t join merges m on m.a = t.token and m.b = t.behind group by t.word)) b using (word)
-    where s.pos <> b.first
+    select word, state, list_min(state) as best from (
+        select word, state[:i - 2] || [(coalesce(l.rank, {NONE}) << 40) + (state[i - 1] & {(1 << 40) - 1}),
+                                       (coalesce(r.rank, {NONE}) << 40) + (best & {NONE << 20}) + (best >> 40)] || state[i + 2:] as state
+        from (select *, list_position(state, best) as i from merging where best < {NONE << 40})
+        left join merges l on l.pair = ((state[i - 1] & {NONE}) << 20) + (best >> 40)
+        left join merges r on r.pair = ((best >> 40) << 20) + (state[i + 2] & {NONE}))
 )
-select word, list(token order by pos) as tokens
-from merging join (select word, max(step) as step from merging group by word) using (word, step)
-group by word
+select word, state[2:] as tokens from merging where best >= {NONE << 40}
 """
 
-DECODE = """
-select text, unhex(string_agg(v.bytes, '' order by pos)) as bytes
-from ids join vocabulary v using (token) group by text
-"""
+DECODE = "select v.bytes from ids join vocabulary v using (token) order by pos"
 
 
 @dataclass
@@ -98,12 +95,23 @@ class Codec:
         """The token of each byte."""
         return np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
 
+    @cached_property
+    def byte_pairs(self) -> np.ndarray:
+        """The rank of each pair of bytes."""
+        byte = np.full(len(self.ranks.tokens), -1)
+        byte[self.single] = np.arange(256)
+        a, b, rank = byte[self.ranks.merges[:, 0]], byte[self.ranks.merges[:, 1]], self.ranks.merges[:, 2]
+        pairs, known = np.full((256, 256), NONE), (a >= 0) & (b >= 0)
+        pairs[a[known], b[known]] = rank[known]
+        return pairs
+
     def load(self, name: str) -> None:
         """Create the table ``name`` on its first use."""
         if name in self.loaded:
             return
-        columns = (dict(zip(("a", "b", "rank"), self.ranks.merges.T)) if name == "merges" else
-                   {"token": np.arange(len(self.ranks.tokens)), "bytes": [t.hex() for t in self.ranks.tokens]})
+        a, b, rank = self.ranks.merges.T
+        columns = ({"pair": (a << 20) + b, "rank": rank} if name == "merges" else
+                   {"token": np.arange(len(self.ranks.tokens)), "bytes": pa.array(self.ranks.tokens, pa.binary())})
         self.db.register("given", pa.table(columns))
         self.db.execute(f"create table {name} as from given")
         self.db.unregister("given")
@@ -123,25 +131,25 @@ class Codec:
         for word in words - self.known.keys():
             data = word.encode("utf-8", "replace")
             if data in self.ids:
-                self.known[word] = np.uint32(self.ids[data]).astype("<u4").tobytes()
+                self.known[word] = self.ids[data].to_bytes(4, "little")
             elif len(data) > QUERY_BYTES:
                 self.known[word] = self.merge_long(data)
             else:
                 todo.append((word, data))
         if todo:
             self.load("merges")
-            sizes = np.array([len(data) for _, data in todo])
-            token = self.single[np.frombuffer(b"".join(data for _, data in todo), np.uint8)]
-            behind = np.append(token[1:], -1)
-            behind[np.cumsum(sizes) - 1] = -1
-            self.db.register("start", pa.table({
-                "word": np.repeat(np.arange(len(todo)), sizes),
-                "pos": np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes),
-                "size": np.ones(len(token), np.int64), "token": token, "behind": behind}))
+            sizes = np.array([len(data) + 1 for _, data in todo])
+            heads = np.cumsum(sizes) - sizes
+            byte = np.frombuffer(b"".join(b"\0" + data for _, data in todo), np.uint8)
+            token, rank = self.single[byte], self.byte_pairs[byte, np.append(byte[1:], byte[:1])]
+            token[heads] = rank[heads] = rank[heads - 1] = NONE  # no pair reaches over the ends of a word
+            pos = np.arange(len(byte)) - np.repeat(heads, sizes)
+            state = pa.ListArray.from_arrays(np.append(heads, len(byte)).astype(np.int32), (rank << 40) + (pos << 20) + token)
+            self.db.register("start", pa.table({"word": np.arange(len(todo)), "state": state}))
             found = self.db.sql(ENCODE).to_arrow_table()
             tokens = found["tokens"].combine_chunks()
             ends = np.asarray(tokens.offsets) * 4
-            packed = np.asarray(tokens.values).astype("<u4").tobytes()
+            packed = (np.asarray(tokens.values) & NONE).astype("<u4").tobytes()
             for word, a, b in zip(found["word"].to_pylist(), ends[:-1], ends[1:]):
                 self.known[todo[word][0]] = packed[a:b]
 
@@ -175,14 +183,13 @@ class Codec:
     def decode(self, packed: list[bytes]) -> list[bytes]:
         """Bytes of each packed id list."""
         self.load("vocabulary")
-        out = [b""] * len(packed)
-        sizes = np.array([len(p) // 4 for p in packed], np.int64)
-        self.db.register("ids", pa.table({
-            "text": np.repeat(np.arange(len(packed)), sizes), "pos": np.arange(sizes.sum()),
-            "token": np.frombuffer(b"".join(packed), "<u4").astype(np.int64)}))
-        for text, data in self.db.execute(DECODE).fetchall():
-            out[text] = data
-        return out
+        ids = np.frombuffer(b"".join(packed), "<u4").astype(np.int64)
+        self.db.register("ids", pa.table({"pos": np.arange(len(ids)), "token": ids}))
+        found = pa.concat_arrays([pa.array([], pa.binary()), *self.db.sql(DECODE).to_arrow_table()["bytes"].chunks])
+        data = bytes(found.buffers()[2] or b"")
+        sizes = np.append(0, np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False), dtype=np.int64))
+        ends = sizes[np.append(0, np.cumsum([len(p) // 4 for p in packed], dtype=np.int64))].tolist()
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
 
 
 def coder(spark: SparkSession, ranks: Ranks):

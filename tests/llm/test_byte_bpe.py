@@ -44,6 +44,15 @@ def test_heap_and_query_agree(ranks, monkeypatch):
     assert query.known == heap.known
 
 
+def test_a_merge_costs_one_row_per_word(ranks):
+    words = {"unbelievably", " Straßenbahnhaltestelle", "xqzzzzy", "....!!!", "aaaaaaab"}
+    codec = byte_bpe.Codec(ranks)
+    codec.learn(words)
+    steps = byte_bpe.ENCODE[:byte_bpe.ENCODE.rindex("select")]
+    merges = [len(w.encode()) - len(codec.known[w]) // 4 for w in words]
+    assert codec.db.sql(f"{steps} select count(*) from merging").fetchall() == [(sum(merges) + len(words),)]
+
+
 def test_empty_table(spark):
     assert byte_bpe.token_digests(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
